@@ -18,11 +18,13 @@ from rollbook.plans import analytics as AN
 from rollbook.plans import checks as CK
 from rollbook.plans import classes as C
 from rollbook.plans import enrolments as E
+from rollbook.plans import full_export as FE
 from rollbook.plans import identity as ID
 from rollbook.plans import repair as RP
 from rollbook.plans import revisions as RV
 from rollbook.plans import settings as ST
 from rollbook.schemas import SY
+from rollbook.session import new_run_dir
 from rollbook.sources import archive as A
 
 KEY = ["school_number", "year", "semester"]
@@ -342,3 +344,20 @@ def lesson_code_repair(spark: SparkSession, root: str) -> DataFrame:
 
 def run_settings_current(spark: SparkSession, root: str) -> DataFrame:
     return ST.run_settings_current(A.read_table(spark, root, "school_runs"))
+
+
+# --- import files ------------------------------------------------------------------
+
+def full_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write all import files under a new folder; return the manifest."""
+    return FE.full_export(_docs(spark, root), new_run_dir(spark, "exports"))
+
+
+def conflict_report_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shared-class-code reports; return their row and code counts."""
+    return FE.conflict_report_export(_docs(spark, root), new_run_dir(spark, "conflicts"))
+
+
+def write_import_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the import files and count their rows as read back."""
+    return FE.write_import_csv(_docs(spark, root), new_run_dir(spark, "imports"))
