@@ -26,6 +26,7 @@ from rollbook.plans import settings as ST
 from rollbook.schemas import SY
 from rollbook.session import new_run_dir
 from rollbook.sources import archive as A
+from rollbook.streaming import landing as L
 
 KEY = ["school_number", "year", "semester"]
 
@@ -361,3 +362,31 @@ def conflict_report_export(spark: SparkSession, root: str) -> DataFrame:
 def write_import_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the import files and count their rows as read back."""
     return FE.write_import_csv(_docs(spark, root), new_run_dir(spark, "imports"))
+
+
+# --- landing folder and streams ------------------------------------------------------
+
+def landing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing table into parsed, quarantine and delivery tables;
+    return the newest good file per school semester."""
+    return L.landing_ingest(spark, root, new_run_dir(spark, "landing-ingest"))
+
+
+def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return L.landing_quarantine(spark, root, new_run_dir(spark, "landing-quarantine"))
+
+
+def landing_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return L.landing_arrivals_by_day(spark, root, new_run_dir(spark, "landing-arrivals"))
+
+
+def streaming_conflict_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return L.streaming_conflict_alerts(spark, root, new_run_dir(spark, "conflict-alerts"))
+
+
+def document_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return L.document_upsert(spark, root, new_run_dir(spark, "document-upsert"))
+
+
+def streaming_export_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return L.streaming_export_refresh(spark, root, new_run_dir(spark, "export-refresh"))
