@@ -40,13 +40,22 @@ LATE_AFTER_SECONDS = 2 * 24 * 3600
 
 
 def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing table of ``root`` as a stream of delivery rows."""
+    """The landing table of ``root`` as a stream of delivery rows.
+
+    The table may be a folder of parquet files (new files are picked up as
+    they arrive) or a single parquet file (streamed from its folder through a
+    file-name filter).
+    """
     path = os.path.join(root, "tfx_landing.parquet")
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", os.path.basename(path))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(os.path.dirname(path)))
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    reader = (spark.readStream.schema(batch.schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if single:
+        return (reader.option("pathGlobFilter", os.path.basename(path))
+                .parquet(os.path.dirname(path)))
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

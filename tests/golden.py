@@ -126,3 +126,15 @@ def golden_documents(spark: SparkSession) -> DataFrame:
 
 def csv_rows(text: str) -> list[list[str]]:
     return [line.split(",") for line in text.strip().splitlines()]
+
+
+def archive(spark: SparkSession, uploads: list[tuple[int, str, str, dict]]) -> DataFrame:
+    """An upload archive table from (doc_id, source_path, uploaded_at, document)."""
+    schema = T.StructType([
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("source_path", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+    ] + DOCUMENT.fields)
+    rows = [json.dumps({"doc_id": i, "source_path": p, "uploaded_at": t, **d})
+            for i, p, t, d in uploads]
+    return spark.read.schema(schema).json(spark.sparkContext.parallelize(rows, 2))
