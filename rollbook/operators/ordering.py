@@ -37,3 +37,20 @@ def number_by_first_sight(df: DataFrame, group: Sequence[str], item: str,
     first = df.groupBy(*group, item).agg(F.min(ordinal).alias("_first"))
     w = Window.partitionBy(*group).orderBy("_first")
     return first.withColumn(name, F.dense_rank().over(w)).drop("_first")
+
+
+def number_rows_by_first_sight(df: DataFrame, group: Sequence[str], item: str,
+                               ordinal: str | Column, name: str = "number") -> DataFrame:
+    """Like ``number_by_first_sight`` but keeps every row of ``df`` and adds
+    the number of its item.
+
+    The rows are hash-partitioned once on ``group``; both windows (first
+    ordinal per item, then dense rank of items) run on that partitioning, so
+    the numbering costs a single shuffle and no join back.
+    """
+    by_item = Window.partitionBy(*group, item)
+    by_group = Window.partitionBy(*group).orderBy("_first")
+    return (df.repartition(*group)
+              .withColumn("_first", F.min(ordinal).over(by_item))
+              .withColumn(name, F.dense_rank().over(by_group))
+              .drop("_first"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import rules
-from rollbook.operators.ordering import number_by_first_sight
+from rollbook.operators.ordering import number_by_first_sight, number_rows_by_first_sight
 from rollbook.schemas import DOC
 from rollbook.sources import archive
 
@@ -124,8 +124,11 @@ def class_numbers(rows: DataFrame) -> DataFrame:
 
 def numbered_enrolments(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Enrolment rows with their class number (internal columns kept)."""
-    rows = enrolment_rows(docs, cohort)
-    return rows.join(class_numbers(rows), [*DOC, *NUMBER_GROUP, "class_code"])
+    rows = number_rows_by_first_sight(enrolment_rows(docs, cohort), [*DOC, *NUMBER_GROUP],
+                                      "class_code", "ord", name="class_number")
+    return rows.withColumn(
+        "class_number",
+        F.when(F.col("stage_key") == -1, F.lit(0)).otherwise(F.col("class_number")))
 
 
 def enrolment_layout(rows: DataFrame) -> DataFrame:
