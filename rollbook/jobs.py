@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions import rules
 from rollbook.plans import analytics as AN
 from rollbook.plans import checks as CK
 from rollbook.plans import classes as C
@@ -217,15 +218,19 @@ def semi_join_active_teachers(spark: SparkSession, root: str) -> DataFrame:
 def swd_cohort_export(spark: SparkSession, root: str) -> DataFrame:
     """Enrolment and class rows of the disability-unit cohort, in one table."""
     docs = _docs(spark, root)
-    enrol = E.enrolment_export(docs, "swd")
+    numbered = E.numbered_enrolments(docs, "swd")
+    enrol = E.enrolment_layout(numbered)
     classes = C.class_export(docs, enrol, "swd")
     columns = ["kind", "school_number", "year", "semester", "student_code", "teacher_code",
                "school_class_code", "stage", "sace_code", "credits", "class_number",
                "results_due"]
-    e = enrol.select(F.lit("enrolment").alias("kind"), "school_number", "year", "semester",
-                     "student_code", F.lit(None).cast("string").alias("teacher_code"),
-                     "school_class_code", F.col("stage").cast("string").alias("stage"),
-                     "sace_code", "credits", "class_number", "results_due")
+    e = numbered.select(
+        F.lit("enrolment").alias("kind"), "school_number", "year", "semester",
+        "student_code", F.lit(None).cast("string").alias("teacher_code"),
+        F.col("class_code").alias("school_class_code"),
+        rules.stage_text("bos_class_code").alias("stage"), "sace_code", "credits",
+        F.col("class_number").cast("int").alias("class_number"),
+        rules.enrolment_results_due("class_code", "semester").alias("results_due"))
     c = classes.select(F.lit("class").alias("kind"), "school_number", "year", "semester",
                        F.lit(None).cast("string").alias("student_code"), "teacher_code",
                        "school_class_code", "stage", "sace_code", "credits", "class_number",

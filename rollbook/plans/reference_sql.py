@@ -232,6 +232,153 @@ WHERE EXISTS (SELECT 1 FROM class_rows c WHERE c.school_number = r.school_number
 """
 
 
+TAG_SEMESTER_FILES_SQL = r"""
+WITH t AS (
+  SELECT doc_id,
+         TRY_CAST(NULLIF(regexp_extract(source_path, 'school_number=([0-9]+)', 1), '') AS INTEGER)
+           AS school_number,
+         regexp_extract(source_path, '[^/]*$') AS file_name
+  FROM timetable_docs
+)
+SELECT doc_id, school_number, file_name,
+       CASE WHEN m THEN CAST(substr(file_name, 5, 4) AS INTEGER) END AS year,
+       CASE WHEN m THEN CAST(substr(file_name, 11, 1) AS INTEGER) END AS semester,
+       m AS matched
+FROM (SELECT *, regexp_full_match(file_name, 'TTD_[0-9]{4}_S[12]\.tfx') AS m FROM t)
+"""
+
+_ROSTER = r"""
+, roster AS (
+  SELECT school_number, year, teacher_id, code, first_name, last_name, salutation,
+         min([semester, pos]) AS first_seen
+  FROM teachers
+  GROUP BY school_number, year, teacher_id, code, first_name, last_name, salutation
+)
+"""
+
+TEACHER_ROSTER_SQL = _DOCS + _ROSTER + """
+SELECT school_number, year, first_seen[1] AS roster_semester, first_seen[2] AS roster_pos,
+       teacher_id, code, first_name, last_name, salutation
+FROM roster
+"""
+
+DERIVE_TEACHER_CODE_SQL = _DOCS + _ROSTER + """
+SELECT school_number, year, first_seen[1] AS roster_semester, first_seen[2] AS roster_pos,
+       teacher_id,
+       CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL AND length(last_name) > 0
+            THEN substr(first_name, 1, 7) || substr(last_name, 1, 1) END AS teacher_code,
+       substr(first_name, 1, 1) AS initials
+FROM roster
+"""
+
+_LEFT_PAIRS = _ROSTER + r"""
+, sems AS (SELECT DISTINCT school_number, year, semester FROM docs)
+, left_pairs AS (
+  SELECT r.school_number, r.year, s.semester, r.first_seen[1] AS roster_semester,
+         r.first_seen[2] AS roster_pos, r.teacher_id, t.pos AS timetable_pos, t.class_name_id
+  FROM roster r JOIN sems s ON s.school_number = r.school_number AND s.year = r.year
+  LEFT JOIN timetable t ON t.school_number = r.school_number AND t.year = r.year
+   AND t.semester = s.semester AND t.teacher_id = r.teacher_id
+)
+"""
+
+LEFT_JOIN_TEACHERS_TIMETABLE_SQL = _DOCS + _LEFT_PAIRS + """
+SELECT * FROM left_pairs
+"""
+
+FIRST_PER_TEACHER_CLASS_SQL = _DOCS + _LEFT_PAIRS + """
+, with_class AS (
+  SELECT p.*, c.pos AS class_pos, c.class_code, c.bos_class_code, c.subject_code
+  FROM left_pairs p LEFT JOIN classes c ON c.school_number = p.school_number
+   AND c.year = p.year AND c.semester = p.semester AND c.class_name_id = p.class_name_id
+)
+SELECT school_number, year, semester, teacher_id, class_name_id, roster_semester, roster_pos,
+       class_code, bos_class_code, subject_code
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY school_number, year, semester, teacher_id, class_name_id
+        ORDER BY roster_semester, roster_pos, timetable_pos NULLS FIRST, class_pos NULLS FIRST) AS rn
+      FROM with_class)
+WHERE rn = 1
+"""
+
+UNSCHEDULED_CLASSES_SQL = _DOCS + """
+SELECT c.school_number, c.year, c.semester, c.pos, c.class_code, c.bos_class_code,
+       (SELECT count(*) FROM lessons l WHERE l.doc_id = c.doc_id AND l.class_code = c.class_code)
+         AS n_lessons
+FROM classes c
+WHERE c.bos_class_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM timetable t WHERE t.doc_id = c.doc_id
+                  AND t.class_name_id = c.class_name_id)
+"""
+
+UNKNOWN_TIMETABLE_TEACHERS_SQL = _DOCS + """
+SELECT t.school_number, t.year, t.semester, t.teacher_id, count(*) AS n_entries,
+       count(DISTINCT t.class_name_id) AS n_classes
+FROM timetable t
+WHERE t.teacher_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM teachers s WHERE s.doc_id = t.doc_id AND s.teacher_id = t.teacher_id)
+GROUP BY t.school_number, t.year, t.semester, t.teacher_id
+"""
+
+COERCE_STAGE_SQL = _DOCS + """
+SELECT school_number, year, semester, bos_class_code, count(*) AS n_classes
+FROM classes
+WHERE bos_class_code IS NOT NULL AND NOT regexp_matches(bos_class_code, '^[0-9]')
+GROUP BY school_number, year, semester, bos_class_code
+"""
+
+NUMBER_CLASSES_SQL = _ENROLMENTS + """
+SELECT DISTINCT school_number, year, semester, 'ms' AS cohort, stage, sace_code, credits,
+       class_code AS school_class_code, CAST(class_number AS INTEGER) AS class_number
+FROM enrolments
+"""
+
+FLAG_SHARED_CLASS_CODES_SQL = CLASS_EXPORT_SQL.replace(
+    "\nSELECT k.school_number, k.year, k.stage", "\n, class_rows AS (\nSELECT k.school_number, k.year, k.stage", 1) + r"""
+)
+SELECT school_number, year, stage, sace_code, credits, class_number, semester, teacher_code,
+       school_class_code, results_due, n_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY school_number, year, school_class_code) AS n_rows
+      FROM class_rows)
+WHERE n_rows > 1
+"""
+
+CLASS_SIZES_SQL = ENROLMENT_EXPORT_SQL.replace(
+    "\nSELECT school_number, coalesce(bos_code", "\n, export AS (\nSELECT school_number, coalesce(bos_code", 1) + r"""
+)
+SELECT school_number, year, semester, school_class_code,
+       arg_min_null(stage, sace_code || chr(1) || coalesce(CAST(stage AS VARCHAR), '') || chr(1)
+              || credits) AS stage,
+       min(sace_code) AS sace_code,
+       arg_min_null(credits, sace_code || chr(1) || coalesce(CAST(stage AS VARCHAR), '') || chr(1)
+              || credits) AS credits,
+       count(DISTINCT student_code) AS n_students, count(*) AS n_rows
+FROM export
+GROUP BY school_number, year, semester, school_class_code
+"""
+
+DOCUMENT_QUALITY_SUMMARY_SQL = _DOCS + r"""
+SELECT d.school_number, d.year, d.semester,
+       CAST(len(d.Teachers) AS INTEGER) AS n_teachers, CAST(len(d.ClassNames) AS INTEGER) AS n_classes,
+       CAST(len(d.Timetable) AS INTEGER) AS n_timetable, CAST(len(d.Students) AS INTEGER) AS n_students,
+       CAST((d.Teachers IS NULL)::INT + (d.ClassNames IS NULL)::INT + (d.Timetable IS NULL)::INT
+            + (d.Students IS NULL)::INT AS INTEGER) AS missing_arrays,
+       (SELECT count(*) FROM teachers t WHERE t.doc_id = d.doc_id AND (t.first_name IS NULL
+          OR t.last_name IS NULL OR t.last_name = '')) AS null_names,
+       (SELECT count(*) FROM students s WHERE s.doc_id = d.doc_id AND s.bos_code IS NULL)
+         AS students_no_bos,
+       (SELECT count(*) FROM lessons l WHERE l.doc_id = d.doc_id AND l.class_code IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM classes c WHERE c.doc_id = l.doc_id
+                          AND c.class_code = l.class_code)) AS unresolved_lessons,
+       (SELECT count(*) FROM timetable t WHERE t.doc_id = d.doc_id AND NOT EXISTS (
+          SELECT 1 FROM teachers s WHERE s.doc_id = t.doc_id AND s.teacher_id = t.teacher_id))
+         AS orphan_entries,
+       (SELECT count(*) FROM classes c WHERE c.doc_id = d.doc_id AND length(c.class_code) > 10)
+         AS overlong_codes
+FROM docs d
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL for the jobs that have one."""
     return {
@@ -245,4 +392,16 @@ def reference_queries() -> dict[str, str]:
         "enrolment_export": ENROLMENT_EXPORT_SQL,
         "class_export": CLASS_EXPORT_SQL,
         "teacher_export": TEACHER_EXPORT_SQL,
+        "tag_semester_files": TAG_SEMESTER_FILES_SQL,
+        "teacher_roster": TEACHER_ROSTER_SQL,
+        "derive_teacher_code": DERIVE_TEACHER_CODE_SQL,
+        "left_join_teachers_timetable": LEFT_JOIN_TEACHERS_TIMETABLE_SQL,
+        "first_per_teacher_class": FIRST_PER_TEACHER_CLASS_SQL,
+        "unscheduled_classes": UNSCHEDULED_CLASSES_SQL,
+        "unknown_timetable_teachers": UNKNOWN_TIMETABLE_TEACHERS_SQL,
+        "coerce_stage": COERCE_STAGE_SQL,
+        "number_classes": NUMBER_CLASSES_SQL,
+        "flag_shared_class_codes": FLAG_SHARED_CLASS_CODES_SQL,
+        "class_sizes": CLASS_SIZES_SQL,
+        "document_quality_summary": DOCUMENT_QUALITY_SUMMARY_SQL,
     }

@@ -58,6 +58,11 @@ def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1) ->
     return reader.parquet(path)
 
 
+def utc_date(ts: str) -> F.Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (stream.withWatermark("landed_at", DEDUP_WATERMARK)
              .dropDuplicatesWithinWatermark(["landing_id"])
@@ -156,7 +161,7 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
         fresh = _new_deliveries(spark, batch, seen_log, batch_id).persist()
         late = (F.unix_seconds("landed_at") - F.unix_seconds("file_modified")) > LATE_AFTER_SECONDS
         partial = (fresh.groupBy(rules.school_number_from_path("path").alias("school_number"),
-                                 F.to_date("landed_at").alias("day"))
+                                 utc_date("landed_at").alias("day"))
                    .agg(F.count(F.lit(1)).alias("files"),
                         F.sum("size_bytes").alias("bytes"),
                         F.count(F.when(late, F.lit(1))).alias("late")))
