@@ -379,6 +379,90 @@ FROM docs d
 """
 
 
+RUN_SETTINGS_CURRENT_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY school_number, year
+    ORDER BY updated_at DESC, timetable_folder DESC NULLS LAST, semester1_file DESC NULLS LAST,
+             semester2_file DESC NULLS LAST, cohort DESC NULLS LAST, encoding DESC NULLS LAST) AS rn
+  FROM school_runs
+), picked AS (
+  SELECT school_number, year, coalesce(lower(trim(cohort)), 'ms') AS cohort,
+         semester1_file, semester2_file
+  FROM ranked WHERE rn = 1
+)
+SELECT school_number, year, cohort, semester1_file, semester2_file,
+       coalesce(cohort IN ('ms', 'swd', 'both')
+                AND semester1_file = 'TTD_' || CAST(year AS VARCHAR) || '_S1.tfx'
+                AND (semester2_file IS NULL
+                     OR semester2_file = 'TTD_' || CAST(year AS VARCHAR) || '_S2.tfx'), false)
+         AS valid
+FROM picked
+"""
+
+LATE_CORRECTIONS_SQL = _DOCS + r"""
+, ends AS (
+  SELECT e.*, CASE WHEN semester = 1 THEN make_timestamptz(year, 7, 1, 0, 0, 0, 'UTC')
+                   ELSE make_timestamptz(year + 1, 1, 1, 0, 0, 0, 'UTC') END AS semester_end
+  FROM eligible e
+)
+SELECT e.doc_id, e.school_number, e.year, e.semester, e.uploaded_at,
+       CAST(floor((epoch(e.uploaded_at) - epoch(e.semester_end)) / 86400) AS INTEGER) AS days_late,
+       c.doc_id IS NOT NULL AS current
+FROM ends e LEFT JOIN cur c ON c.doc_id = e.doc_id
+WHERE e.uploaded_at >= e.semester_end
+"""
+
+OPTIONAL_REGISTRATION_NUMBER_SQL = _DOCS + """
+SELECT school_number, year, semester, CAST(len(Students) AS BIGINT) AS n_students
+FROM docs
+WHERE len(Students) > 0
+  AND len(list_filter(Students, lambda s: s.BOSCode IS NOT NULL)) = 0
+"""
+
+SHARED_REGISTRATION_NUMBERS_SQL = _DOCS + r"""
+, regs AS (
+  SELECT DISTINCT year, school_number, student_code,
+         regexp_replace(bos_code, '^\s+|\s+$', '', 'g') AS registration_number
+  FROM students WHERE student_code IS NOT NULL
+)
+SELECT year, registration_number, count(*) AS n_students,
+       count(DISTINCT school_number) AS n_schools
+FROM regs
+WHERE registration_number <> ''
+GROUP BY year, registration_number
+HAVING count(*) >= 2
+"""
+
+TEACHER_CODE_COLLISIONS_SQL = _DOCS + _ROSTER + """
+, coded AS (
+  SELECT school_number, year, teacher_id,
+         CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL AND length(last_name) > 0
+              THEN substr(first_name, 1, 7) || substr(last_name, 1, 1) END AS teacher_code
+  FROM roster
+)
+SELECT school_number, year, teacher_code, count(DISTINCT teacher_id) AS n_ids,
+       list_sort(list_distinct(list(teacher_id))) AS ids
+FROM coded
+WHERE teacher_code IS NOT NULL AND teacher_id IS NOT NULL
+GROUP BY school_number, year, teacher_code
+HAVING count(DISTINCT teacher_id) >= 2
+"""
+
+SUBJECT_ENROLMENT_TREND_SQL = _ENROLMENTS + """
+, counts AS (
+  SELECT year, stage, sace_code, count(DISTINCT (school_number, student_code)) AS n_students,
+         count(DISTINCT school_number) AS n_schools
+  FROM enrolments WHERE stage IS NOT NULL
+  GROUP BY year, stage, sace_code
+)
+SELECT c.year, c.stage, c.sace_code, c.n_students, c.n_schools,
+       c.n_students - p.n_students AS change
+FROM counts c LEFT JOIN counts p
+  ON p.year = c.year - 1 AND p.stage = c.stage AND p.sace_code = c.sace_code
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL for the jobs that have one."""
     return {
@@ -404,4 +488,10 @@ def reference_queries() -> dict[str, str]:
         "flag_shared_class_codes": FLAG_SHARED_CLASS_CODES_SQL,
         "class_sizes": CLASS_SIZES_SQL,
         "document_quality_summary": DOCUMENT_QUALITY_SUMMARY_SQL,
+        "run_settings_current": RUN_SETTINGS_CURRENT_SQL,
+        "late_corrections": LATE_CORRECTIONS_SQL,
+        "optional_registration_number": OPTIONAL_REGISTRATION_NUMBER_SQL,
+        "shared_registration_numbers": SHARED_REGISTRATION_NUMBERS_SQL,
+        "teacher_code_collisions": TEACHER_CODE_COLLISIONS_SQL,
+        "subject_enrolment_trend": SUBJECT_ENROLMENT_TREND_SQL,
     }
