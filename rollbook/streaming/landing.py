@@ -196,28 +196,46 @@ def shared_codes(docs: DataFrame) -> DataFrame:
             .where(F.col("n_classes") >= 2))
 
 
+_VERSION_SCHEMA = T.StructType([
+    T.StructField("school_number", T.IntegerType()), T.StructField("year", T.IntegerType()),
+    T.StructField("semester", T.IntegerType()), T.StructField("landing_id", T.LongType()),
+    T.StructField("file_modified", T.TimestampType())])
+
+
 def streaming_conflict_alerts(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Shared-class-code alerts of the newest good file per school semester,
-    refreshed whenever a newer file replaces an older one."""
-    paths = {n: os.path.join(state, n) for n in ("deliveries", "documents", "alerts", "touches")}
+    refreshed whenever a newer file replaces an older one.
+
+    State is a small version log (school semester, landing id, modified time)
+    of the file behind the current alerts. Each micro-batch keeps its own
+    newest file per school semester only where it is newer than the logged
+    version, computes that file's alerts, and logs alerts, the refreshed keys
+    and the new versions; documents of earlier batches are never re-read.
+    """
+    paths = {n: os.path.join(state, n) for n in ("deliveries", "versions", "alerts", "touches")}
     tables.init_log(spark, paths["deliveries"], _DELIVERY_SCHEMA)
-    tables.init_log(spark, paths["documents"], _document_schema())
+    tables.init_log(spark, paths["versions"], _VERSION_SCHEMA)
     tables.init_log(spark, paths["alerts"], _ALERT_SCHEMA)
     tables.init_log(spark, paths["touches"], _TOUCH_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = landing.classify(_new_deliveries(spark, batch, paths["deliveries"], batch_id))
         fresh = fresh.persist()
-        good = landing.good_documents(fresh)
-        tables.write_batch(good, paths["documents"], batch_id)
-        # Re-evaluate the touched school semesters against every good file so far.
-        touched = good.select(*KEY).distinct()
-        so_far = tables.read_log(spark, paths["documents"]).where(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        newest = landing.newest_per_semester(so_far.join(touched, KEY, "left_semi"))
-        tables.write_batch(shared_codes(newest), paths["alerts"], batch_id)
-        tables.write_batch(touched, paths["touches"], batch_id)
+        candidates = landing.newest_per_semester(landing.good_documents(fresh))
+        known = (tables.read_log(spark, paths["versions"], before=batch_id)
+                 .groupBy(*KEY)
+                 .agg(F.max(F.struct("file_modified", "landing_id")).alias("_known")))
+        newer = (candidates.join(known, KEY, "left")
+                 .where(F.col("_known").isNull()
+                        | (F.struct("file_modified", "landing_id") > F.col("_known")))
+                 .drop("_known")
+                 .persist())
+        tables.write_batch(shared_codes(newer), paths["alerts"], batch_id)
+        tables.write_batch(newer.select(*KEY), paths["touches"], batch_id)
+        tables.write_batch(newer.select(*KEY, "landing_id", "file_modified"),
+                           paths["versions"], batch_id)
         tables.write_batch(fresh.select("landing_id"), paths["deliveries"], batch_id)
+        newer.unpersist()
         fresh.unpersist()
 
     _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
