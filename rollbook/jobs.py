@@ -359,6 +359,16 @@ def full_export(spark: SparkSession, root: str) -> DataFrame:
     return FE.full_export(_docs(spark, root), new_run_dir(spark, "exports"))
 
 
+def export_by_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the import files with the cohorts each school's settings ask for
+    (mainstream, SWD_ files for the disability unit, or both); return the
+    manifest."""
+    docs = _docs(spark, root)
+    settings = ST.run_settings_current(A.read_table(spark, root, "school_runs"))
+    return FE.full_export(docs, new_run_dir(spark, "exports"),
+                          cohorts=FE.settings_cohorts(settings, docs))
+
+
 def conflict_report_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the shared-class-code reports; return their row and code counts."""
     return FE.conflict_report_export(_docs(spark, root), new_run_dir(spark, "conflicts"))
