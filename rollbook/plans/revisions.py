@@ -27,22 +27,37 @@ def content_fingerprint() -> F.Column:
     return F.sha2(F.to_json(doc, {"ignoreNullFields": "false"}), 256)
 
 
-def versions(archive_df: DataFrame) -> DataFrame:
-    """Eligible uploads with their fingerprint and previous version's id."""
+def fingerprints(archive_df: DataFrame) -> DataFrame:
+    """Eligible uploads with the fingerprint of their content."""
     uploads = archive.eligible_uploads(archive_df)
     prints = archive_df.select("doc_id", content_fingerprint().alias("fingerprint"))
+    return uploads.join(prints, "doc_id")
+
+
+def versions(archive_df: DataFrame) -> DataFrame:
+    """Eligible uploads with their fingerprint and previous version's id.
+
+    The window holds one small row per upload of a school semester (ids,
+    time and fingerprint), never the documents themselves.
+    """
     w = Window.partitionBy(*KEY).orderBy(*_VERSION_ORDER)
-    return (uploads.join(prints, "doc_id")
+    return (fingerprints(archive_df)
             .withColumn("previous_doc_id", F.lag("doc_id").over(w))
             .withColumn("previous_fingerprint", F.lag("fingerprint").over(w)))
 
 
 def duplicate_uploads(archive_df: DataFrame) -> DataFrame:
     """Uploads whose content equals an earlier upload of the same school
-    semester, with the earliest such upload."""
-    w = Window.partitionBy(*KEY, "fingerprint").orderBy(*_VERSION_ORDER)
-    return (versions(archive_df)
-            .withColumn("first_doc_id", F.first("doc_id").over(w))
+    semester, with the earliest such upload.
+
+    The earliest upload per (school semester, fingerprint) is a partial
+    aggregate, so even a very large group of identical copies is reduced per
+    task before the shuffle; the join back can be split by adaptive execution.
+    """
+    v = fingerprints(archive_df).select(*KEY, "doc_id", "uploaded_at", "fingerprint")
+    first = v.groupBy(*KEY, "fingerprint").agg(
+        F.min_by("doc_id", F.struct(*_VERSION_ORDER)).alias("first_doc_id"))
+    return (v.join(first, [*KEY, "fingerprint"])
             .where(F.col("doc_id") != F.col("first_doc_id"))
             .select("doc_id", "first_doc_id", *KEY))
 
