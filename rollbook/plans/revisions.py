@@ -70,7 +70,7 @@ def _upload_docs(archive_df: DataFrame) -> DataFrame:
 def revision_changes(archive_df: DataFrame) -> DataFrame:
     """Enrolment pairs added and removed by each upload after the first."""
     uploads = _upload_docs(archive_df)
-    rows = E.numbered_enrolments(uploads).select(
+    rows = E.enrolment_rows(uploads).select(
         "doc_id", "student_code", F.col("class_code").alias("school_class_code")).distinct()
     v = versions(archive_df).where(F.col("previous_doc_id").isNotNull())
     cur = rows.join(v.select("doc_id", "previous_doc_id"), "doc_id")
