@@ -13,14 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution (runtime
+# Settings the jobs are tuned for: UTC timestamps, adaptive execution (runtime
 # broadcast conversion behind a size check, skew-join splitting, partition
-# coalescing) and no web UI.
+# coalescing), input split sizes and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Documents are nested: one parquet row explodes into hundreds of rows, so
+    # input splits are kept small (32 MB) to spread that work over more tasks,
+    # and the open cost is low so that even a small archive uses every core.
+    "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
