@@ -279,7 +279,8 @@ def document_upsert(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Merge the archive's current documents, then the good landed files,
     into a document table keyed by school semester; return its version keys."""
     table = os.path.join(state, "documents")
-    merge_documents(spark, table, archive_versions(spark, root), exists=False)
+    merge_documents(spark, table, archive_versions(spark, root),
+                    exists=tables.exists(spark, table))
     deliveries = landing.distinct_deliveries(archive.read_table(spark, root, "tfx_landing"))
     good = landing.good_documents(landing.classify(deliveries))
     merge_documents(spark, table, landed_versions(good), exists=True)
@@ -313,12 +314,16 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
     touches_log = os.path.join(state, "touches")
     seen_log = os.path.join(state, "deliveries")
 
-    merge_documents(spark, docs_table, archive_versions(spark, root), exists=False)
-    initial = _exports(_as_docs(spark.read.parquet(docs_table)))
-    for name, df in initial.items():
-        tables.write_batch(df, logs[name], -1)
-    tables.write_batch(spark.read.parquet(docs_table).select(*SY).distinct(), touches_log, -1)
-    tables.init_log(spark, seen_log, _DELIVERY_SCHEMA)
+    if not tables.exists(spark, touches_log):
+        # First start: documents and exports from the archive. A restart finds
+        # the state in place and only resumes the stream.
+        merge_documents(spark, docs_table, archive_versions(spark, root), exists=False)
+        initial = _exports(_as_docs(spark.read.parquet(docs_table)))
+        for name, df in initial.items():
+            tables.write_batch(df, logs[name], -1)
+        tables.init_log(spark, seen_log, _DELIVERY_SCHEMA)
+        tables.write_batch(spark.read.parquet(docs_table).select(*SY).distinct(),
+                           touches_log, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = landing.classify(_new_deliveries(spark, batch, seen_log, batch_id)).persist()

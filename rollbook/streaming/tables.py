@@ -20,10 +20,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from rollbook.session import shared_root
 
 
+def exists(spark: SparkSession, table: str) -> bool:
+    """Whether a parquet table has been written at ``table``."""
+    try:
+        spark.read.parquet(table).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def batch_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch_id={batch_id}")
 
