@@ -1,9 +1,8 @@
-"""Order-aware operators: keep the first row of a group, number by first sight.
+"""Order-aware operator: keep the first row of a group by explicit ordinals.
 
 Source documents are ordered arrays and the export's values depend on that
-order, so rows carry explicit ordinals (array positions) and these operators
-use them instead of any physical row order. Both are partitioned by their
-group keys, so the work spreads over as many tasks as there are groups.
+order, so rows carry explicit ordinals (array positions) and this operator
+uses them instead of any physical row order.
 """
 
 from __future__ import annotations
@@ -23,34 +22,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return (df.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1)
               .drop("_rn"))
-
-
-def number_by_first_sight(df: DataFrame, group: Sequence[str], item: str,
-                          ordinal: str | Column, name: str = "number") -> DataFrame:
-    """Number the distinct ``item`` values of each ``group`` 1, 2, 3... in the
-    order of their first row by ``ordinal``; no gaps.
-
-    Returns one row per (group, item) with the number. The first ordinal per
-    item is found with a partial aggregate before any shuffle, so only one row
-    per (group, item) crosses the network.
-    """
-    first = df.groupBy(*group, item).agg(F.min(ordinal).alias("_first"))
-    w = Window.partitionBy(*group).orderBy("_first")
-    return first.withColumn(name, F.dense_rank().over(w)).drop("_first")
-
-
-def number_rows_by_first_sight(df: DataFrame, group: Sequence[str], item: str,
-                               ordinal: str | Column, name: str = "number") -> DataFrame:
-    """Like ``number_by_first_sight`` but keeps every row of ``df`` and adds
-    the number of its item.
-
-    The rows are hash-partitioned once on ``group``; both windows (first
-    ordinal per item, then dense rank of items) run on that partitioning, so
-    the numbering costs a single shuffle and no join back.
-    """
-    by_item = Window.partitionBy(*group, item)
-    by_group = Window.partitionBy(*group).orderBy("_first")
-    return (df.repartition(*group)
-              .withColumn("_first", F.min(ordinal).over(by_item))
-              .withColumn(name, F.dense_rank().over(by_group))
-              .drop("_first"))

@@ -9,17 +9,19 @@ accredited classes (packed code present) of one cohort.
 
 Plan shape: the class side (classes, distinct timetable pairs, distinct
 teachers) is joined first, because it is small per document, and the lesson
-table, the largest, is shuffled once to meet it on (document, class code).
-Every key includes the document, so a hot school only ever meets its own rows.
+table, the largest, is shuffled once to meet it on (document, class code); the
+distinct reuses that partitioning. Class numbers are computed from per-code
+aggregates and joined back (a broadcast when adaptive execution measures them
+small). Every key includes the document, so a hot school only ever meets its
+own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import rules
-from rollbook.operators.ordering import number_by_first_sight, number_rows_by_first_sight
 from rollbook.schemas import DOC
 from rollbook.sources import archive
 
@@ -31,9 +33,6 @@ ENROLMENT_COLUMNS = [
     "stage1_grade", "partial_credits", "ed_id",
 ]
 
-#: Enrolment order inside a document: student, then lesson, then class element.
-ENROL_ORD = ["student_pos", "lesson_pos", "class_pos"]
-
 NUMBER_GROUP = ["stage_key", "sace_code", "credits"]
 
 
@@ -88,47 +87,59 @@ def scheduled_classes(docs: DataFrame, cohort: str) -> DataFrame:
     return cls.join(tt, [*DOC, "class_name_id"]).join(tch, [*DOC, "teacher_id"])
 
 
+def _group_columns(bos: str = "bos_class_code") -> list:
+    stage = rules.stage_number(bos)
+    return [stage.alias("stage"), rules.sace_code(bos).alias("sace_code"),
+            rules.credits(bos).alias("credits"),
+            # A null stage is its own numbering group; -1 is never a real stage.
+            F.coalesce(stage, F.lit(-1)).alias("stage_key")]
+
+
 def enrolment_rows(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Distinct enrolment combinations before numbering.
 
     Columns: DOC, student_code, bos_code, class_code, class_name_id,
-    bos_class_code, ``ord`` (first enrolment position of the combination),
-    and the derived stage, sace_code, credits, stage_key.
+    bos_class_code and the derived stage, sace_code, credits, stage_key.
+    The distinct runs on the join's own partitioning (document, class code).
     """
     joined = archive.lessons(docs).join(scheduled_classes(docs, cohort),
                                         [*DOC, "class_code"])
     rows = (joined
-            .groupBy(*DOC, "student_code", "bos_code", "class_code", "class_name_id",
-                     "bos_class_code", "teacher_id", "teacher_source_code")
-            .agg(F.min(F.struct(*ENROL_ORD)).alias("ord"))
+            .select(*DOC, "student_code", "bos_code", "class_code", "class_name_id",
+                    "bos_class_code", "teacher_id", "teacher_source_code")
+            .distinct()
             .drop("teacher_id", "teacher_source_code"))
-    stage = rules.stage_number("bos_class_code")
-    return rows.select(
-        "*",
-        stage.alias("stage"),
-        rules.sace_code("bos_class_code").alias("sace_code"),
-        rules.credits("bos_class_code").alias("credits"),
-        # A null stage is its own numbering group; -1 is never a real stage.
-        F.coalesce(stage, F.lit(-1)).alias("stage_key"))
+    return rows.select("*", *_group_columns())
 
 
-def class_numbers(rows: DataFrame) -> DataFrame:
+def class_numbers(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Class numbers per (document, stage, subject, credits, class code):
-    1, 2, 3... by first appearance in enrolment order; 0 for a null stage."""
-    numbered = number_by_first_sight(rows, [*DOC, *NUMBER_GROUP], "class_code",
-                                     "ord", name="class_number")
-    return numbered.withColumn(
-        "class_number",
-        F.when(F.col("stage_key") == -1, F.lit(0)).otherwise(F.col("class_number")))
+    1, 2, 3... by first appearance in enrolment order; 0 for a null stage.
+
+    Enrolment order is (student, lesson, class element). A lesson names one
+    code, so a code's first enrolment is its first lesson followed by its
+    first scheduled class element of the group: both are partial aggregates
+    (one row per code leaves each task), and only the per-code rows meet in
+    the ranking window. No group of enrolment rows is ever held by one task.
+    """
+    first_class = (scheduled_classes(docs, cohort)
+                   .select(*DOC, "class_code", "class_pos", *_group_columns())
+                   .groupBy(*DOC, *NUMBER_GROUP, "class_code")
+                   .agg(F.min("class_pos").alias("first_class")))
+    first_lesson = (archive.lessons(docs)
+                    .groupBy(*DOC, "class_code")
+                    .agg(F.min(F.struct("student_pos", "lesson_pos")).alias("first_lesson")))
+    codes = first_class.join(first_lesson, [*DOC, "class_code"])
+    w = Window.partitionBy(*DOC, *NUMBER_GROUP).orderBy("first_lesson", "first_class")
+    return (codes.withColumn("class_number", F.when(F.col("stage_key") == -1, F.lit(0))
+                             .otherwise(F.dense_rank().over(w)))
+            .drop("first_lesson", "first_class"))
 
 
 def numbered_enrolments(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Enrolment rows with their class number (internal columns kept)."""
-    rows = number_rows_by_first_sight(enrolment_rows(docs, cohort), [*DOC, *NUMBER_GROUP],
-                                      "class_code", "ord", name="class_number")
-    return rows.withColumn(
-        "class_number",
-        F.when(F.col("stage_key") == -1, F.lit(0)).otherwise(F.col("class_number")))
+    return enrolment_rows(docs, cohort).join(class_numbers(docs, cohort),
+                                             [*DOC, *NUMBER_GROUP, "class_code"])
 
 
 def enrolment_layout(rows: DataFrame) -> DataFrame:
@@ -159,7 +170,7 @@ def enrolment_export(docs: DataFrame, cohort: str = "ms") -> DataFrame:
 
 def number_classes(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """The class-number table itself, one row per numbered class code."""
-    return (class_numbers(enrolment_rows(docs, cohort))
+    return (class_numbers(docs, cohort)
             .select("school_number", "year", "semester",
                     F.lit(cohort).alias("cohort"),
                     F.when(F.col("stage_key") >= 0, F.col("stage_key")).alias("stage"),

@@ -112,7 +112,7 @@ def late_corrections(archive_df: DataFrame) -> DataFrame:
 def class_number_changes_after_revision(archive_df: DataFrame) -> DataFrame:
     """Class numbers that differ between an upload and the previous one."""
     uploads = _upload_docs(archive_df)
-    numbers = E.class_numbers(E.enrolment_rows(uploads)).select(
+    numbers = E.class_numbers(uploads).select(
         "doc_id", "stage_key", "sace_code", "credits", "class_code", "class_number")
     v = versions(archive_df).where(F.col("previous_doc_id").isNotNull()) \
         .select("doc_id", "previous_doc_id")
