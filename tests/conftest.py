@@ -6,9 +6,9 @@ from tests import golden
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
-    yield session
-    session.stop()
+    # The session is shared with any other suite in the same run and ends
+    # with the process.
+    return build_session(master="local[4]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
