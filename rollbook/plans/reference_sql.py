@@ -463,6 +463,86 @@ FROM counts c LEFT JOIN counts p
 """
 
 
+JOIN_LESSONS_CLASSES_SQL = _DOCS + """
+SELECT l.school_number, l.year, l.semester, l.student_pos, l.lesson_pos, l.student_code,
+       c.pos AS class_pos, c.class_name_id, c.class_code, c.bos_class_code
+FROM lessons l JOIN classes c ON c.doc_id = l.doc_id AND c.class_code = l.class_code
+"""
+
+JOIN_LESSONS_TIMETABLE_SQL = _DOCS + """
+, lc AS (
+  SELECT l.doc_id, l.school_number, l.year, l.semester, l.student_pos, l.lesson_pos,
+         c.pos AS class_pos, c.class_name_id
+  FROM lessons l JOIN classes c ON c.doc_id = l.doc_id AND c.class_code = l.class_code
+)
+SELECT lc.school_number, lc.year, lc.semester, lc.student_pos, lc.lesson_pos, lc.class_pos,
+       t.pos AS timetable_pos, lc.class_name_id, t.teacher_id
+FROM lc JOIN timetable t ON t.doc_id = lc.doc_id AND t.class_name_id = lc.class_name_id
+"""
+
+JOIN_LESSONS_TEACHERS_SQL = _DOCS + """
+, lc AS (
+  SELECT l.doc_id, l.school_number, l.year, l.semester, l.student_pos, l.lesson_pos,
+         c.pos AS class_pos, c.class_name_id
+  FROM lessons l JOIN classes c ON c.doc_id = l.doc_id AND c.class_code = l.class_code
+), lt AS (
+  SELECT lc.*, t.pos AS timetable_pos, t.teacher_id
+  FROM lc JOIN timetable t ON t.doc_id = lc.doc_id AND t.class_name_id = lc.class_name_id
+)
+SELECT lt.school_number, lt.year, lt.semester, lt.student_pos, lt.lesson_pos, lt.class_pos,
+       lt.timetable_pos, s.pos AS teacher_pos, lt.teacher_id, s.code AS teacher_code
+FROM lt JOIN teachers s ON s.doc_id = lt.doc_id AND s.teacher_id = lt.teacher_id
+"""
+
+_CLASS_ROWS = CLASS_EXPORT_SQL.replace(
+    "\nSELECT k.school_number, k.year, k.stage", "\n, class_rows AS (\nSELECT k.school_number, k.year, k.stage", 1) + "\n)\n"
+
+UNROUTED_ENROLMENTS_SQL = ENROLMENT_EXPORT_SQL.replace(
+    "\nSELECT school_number, coalesce(bos_code", "\n, export AS (\nSELECT school_number, coalesce(bos_code", 1) + """
+)
+SELECT school_number, year, semester, stage, count(*) AS rows
+FROM export
+WHERE NOT coalesce(stage = 1 OR (stage = 2 AND semester = 1), false)
+GROUP BY school_number, year, semester, stage
+"""
+
+MISSING_REGISTRATION_NUMBERS_SQL = ENROLMENT_EXPORT_SQL.replace(
+    "\nSELECT school_number, coalesce(bos_code", "\n, export AS (\nSELECT school_number, coalesce(bos_code", 1) + """
+)
+SELECT school_number, year, semester, student_code, count(*) AS n_enrolments,
+       list_sort(list_distinct(list(stage) FILTER (WHERE stage IS NOT NULL))) AS stages
+FROM export
+WHERE registration_number = ''
+GROUP BY school_number, year, semester, student_code
+"""
+
+CLASS_NUMBER_FANOUT_SQL = ENROLMENT_EXPORT_SQL.replace(
+    "\nSELECT school_number, coalesce(bos_code", "\n, export AS (\nSELECT school_number, coalesce(bos_code", 1) + """
+)
+SELECT school_number, year, school_class_code, count(DISTINCT class_number) AS n_numbers,
+       list_sort(list_distinct(list(class_number))) AS numbers
+FROM export
+WHERE class_number IS NOT NULL
+GROUP BY school_number, year, school_class_code
+HAVING count(DISTINCT class_number) >= 2
+"""
+
+TEACHER_LOAD_SQL = _CLASS_ROWS + """
+, taught AS (
+  SELECT DISTINCT school_number, year, semester, teacher_code, school_class_code
+  FROM class_rows WHERE teacher_code IS NOT NULL
+), studs AS (
+  SELECT DISTINCT school_number, year, semester, class_code, student_code FROM enrolments
+)
+SELECT t.school_number, t.year, t.semester, t.teacher_code,
+       count(DISTINCT t.school_class_code) AS n_classes,
+       count(DISTINCT s.student_code) AS n_students
+FROM taught t LEFT JOIN studs s ON s.school_number = t.school_number AND s.year = t.year
+  AND s.semester = t.semester AND s.class_code = t.school_class_code
+GROUP BY t.school_number, t.year, t.semester, t.teacher_code
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL for the jobs that have one."""
     return {
@@ -494,4 +574,11 @@ def reference_queries() -> dict[str, str]:
         "shared_registration_numbers": SHARED_REGISTRATION_NUMBERS_SQL,
         "teacher_code_collisions": TEACHER_CODE_COLLISIONS_SQL,
         "subject_enrolment_trend": SUBJECT_ENROLMENT_TREND_SQL,
+        "join_lessons_classes": JOIN_LESSONS_CLASSES_SQL,
+        "join_lessons_timetable": JOIN_LESSONS_TIMETABLE_SQL,
+        "join_lessons_teachers": JOIN_LESSONS_TEACHERS_SQL,
+        "unrouted_enrolments": UNROUTED_ENROLMENTS_SQL,
+        "missing_registration_numbers": MISSING_REGISTRATION_NUMBERS_SQL,
+        "class_number_fanout": CLASS_NUMBER_FANOUT_SQL,
+        "teacher_load": TEACHER_LOAD_SQL,
     }
