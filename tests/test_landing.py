@@ -25,8 +25,8 @@ def delivery(i, path, body, modified_days=0, landed_days=0):
 def deliveries(spark):
     # Made-up deliveries covering every rejection reason and a redelivery.
     rows = [
-        delivery(1, "school_number=7/TTD_2026_S1.tfx", "﻿" + json.dumps(GOOD)),
-        delivery(1, "school_number=7/TTD_2026_S1.tfx", "﻿" + json.dumps(GOOD)),
+        delivery(1, "school_number=7/TTD_2026_S1.tfx", "\ufeff" + json.dumps(GOOD)),
+        delivery(1, "school_number=7/TTD_2026_S1.tfx", "\ufeff" + json.dumps(GOOD)),
         delivery(2, "school_number=7/TTD_2026_S1.tfx", json.dumps(GOOD), 5, 9),
         delivery(3, "school_number=7/~$TTD_2026_S1.tfx", ""),
         delivery(4, "school_number=7/TTD_2026_S2.tfx", "   "),

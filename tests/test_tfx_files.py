@@ -23,7 +23,7 @@ def school_folder(files):
 
 def test_files_give_the_golden_enrolments(spark):
     root = school_folder([
-        (245, "TTD_2025_S1.tfx", "﻿" + json.dumps(golden.SEMESTER_1, indent=2)),
+        (245, "TTD_2025_S1.tfx", "\ufeff" + json.dumps(golden.SEMESTER_1, indent=2)),
         (245, "TTD_2025_S2.tfx", json.dumps(golden.SEMESTER_2)),
         # Names the export does not pick; the copy is not even valid JSON.
         (245, "TTD_2025_S1 - Copy.tfx", "{not json"),
