@@ -1,15 +1,15 @@
 """Connected components over a node-key membership table.
 
-Nodes that share a key are linked; components are the transitive closure.
-Instead of emitting every pair of nodes that share a key (quadratic in the
-largest key), the graph is kept bipartite: node -> key memberships. Each round
-takes, per key, the smallest label among its nodes (a partial aggregate, so a
-key held by a third of all nodes still costs one combined row per task), then
-gives each node the smallest label among its keys. Labels only decrease, and
-the loop stops when a round changes nothing.
-
-Each round's labels are checkpointed into the session's checkpoint folder, so
-lineage stays short and a lost executor only repeats the current round.
+Nodes that share a key are linked; components are the transitive closure. A key
+never yields the pairs of its nodes: each node is linked to the smallest node of
+the key, so a key held by a third of all nodes gives one edge per node.
+
+The edges are then rewired in two alternating steps until they stop changing:
+the larger neighbours of every node move to its smallest neighbour, then the
+smaller ones do. Every component ends as a star around its smallest node, after
+a number of rounds that grows with the logarithm of the longest chain. Each
+round is checkpointed into the session's checkpoint folder, so lineage stays
+short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -20,30 +20,49 @@ from pyspark.sql import functions as F
 from rollbook.session import shared_root
 
 
-def connected_components(memberships: DataFrame, node: str, key: str,
-                         max_rounds: int = 100) -> DataFrame:
+def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
+    """Add to every (u, v) the smallest of u and all its neighbours, as m."""
+    smallest = (neighbours.groupBy("u").agg(F.min("v").alias("m"))
+                .select("u", F.least("u", "m").alias("m")))
+    return neighbours.join(smallest, "u")
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def star_edges(edges: DataFrame) -> DataFrame:
+    """Rewire undirected ``edges`` (a, b) into (a, b) with b the smallest node
+    of a's component; smallest nodes themselves have no row."""
+    shared_root(edges.sparkSession)
+    edges = edges.where("a != b").checkpoint()
+    before = None
+    while (now := _state(edges)) != before:
+        before = now
+        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        large = (_move_to_smallest(both).where("v > u")
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+        down = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        moved = _move_to_smallest(down)
+        edges = (moved.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
+                 .where("a != b").distinct().checkpoint())
+    return edges
+
+
+def connected_components(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``memberships`` has one row per (node, key); ``node`` and ``key`` name
     columns of any orderable type (structs included). Nodes without keys are
     not in the input and so not in the output. Returns (node, component).
     """
-    spark = memberships.sparkSession
-    shared_root(spark)
-    edges = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "n")
-                   .groupBy("k").agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_min, "k")
-                    .groupBy("n").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", "label",
-                           F.least("label", F.coalesce("proposed", "label")).alias("new_label"))
-                   .checkpoint())
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("n", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    shared_root(memberships.sparkSession)
+    members = (memberships.select(F.col(node).alias("n"), F.col(key).alias("k"))
+               .distinct().checkpoint())
+    first = members.groupBy("k").agg(F.min("n").alias("b"))
+    stars = star_edges(members.join(first, "k")
+                       .select(F.col("n").alias("a"), "b").distinct())
+    return (members.select("n").distinct()
+            .join(stars.select(F.col("a").alias("n"), "b"), "n", "left")
+            .select(F.col("n").alias(node), F.coalesce("b", "n").alias("component")))
