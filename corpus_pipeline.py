@@ -14,14 +14,12 @@ from rollbook.llm.common import read, stored, word_count
 from rollbook.llm.jobs import source_weights
 
 SHARDS = 40
-MIN_COSINE = 0.05       # below this a text resembles no known language
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language."""
+    """Drop documents that are in no language: null texts and texts without letters."""
     found = language_id.predict_language(docs, language_id.fit_profiles(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_COSINE)
-    return found.where(known).select(*docs.columns)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
