@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 SLOTS = 4096            # letter vectors; slot 0 is a word boundary
 BLOCK = 1 << 20         # characters handled at once
 SCALE = 1 << 24         # prototypes are summed as integers, in any order alike
@@ -78,7 +78,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> dic
                     unit = np.rint(vector / np.linalg.norm(vector) * SCALE).astype(np.int64)
                     found[code] = found.get(code, 0) + unit
         for code, vector in found.items():
-            yield pd.DataFrame({"lang": code, "place": np.arange(DIMENSIONS), "value": vector})
+            yield pd.DataFrame({"lang": pd.Series([code] * DIMENSIONS, dtype=object), "place": np.arange(DIMENSIONS), "value": vector})
 
     known = docs.where(F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))

@@ -34,6 +34,9 @@ MARKS = re.escape("".join(DISGUISES))
 SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ ._*-][^\W\d_]){2,}(?!\w)")
 MIXED = re.compile(rf"(?<![\w{MARKS}])(?=[{MARKS}]*[^\W\d_])[^\W_{MARKS}]*(?:[{MARKS}]+[^\W\d_]+)+(?!\w)")
 STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+# What a text must hold for the slower patterns to match at all.
+DISGUISED = [(SPACED, SPACED), (re.compile(rf"[{MARKS}][^\W\d_]"), MIXED),
+             (re.compile(r"([^\W\d_])\1\1"), STRETCHED)]
 LETTERS = re.compile(r"[^\W\d_]+")
 
 # Character classes of the model: word boundary, a-z, Latin-1 letters, any other letter.
@@ -64,8 +67,7 @@ def fit_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
                 seen = _classes()[points]
                 seen = seen[np.append(True, (seen[1:] > 0) | (seen[:-1] > 0))]
                 codes = (seen[:-2] * SIZE + seen[1:-1]) * SIZE + seen[2:]
-                for at in range(0, len(codes), 1 << 20):
-                    np.add.at(total, codes[at:at + (1 << 20)], 1)
+                np.add.at(total, codes, 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"gram": used, "n": total[used]})
 
@@ -120,8 +122,9 @@ class Restorer:
     def words(self, text: str | None) -> set[str]:
         """The distinct lower-case words of the restored text."""
         text = (text or "").lower()
-        for disguise in (SPACED, MIXED, STRETCHED):
-            text = disguise.sub(lambda found: self._restored(found[0]), text)
+        for hint, disguise in DISGUISED:
+            if hint.search(text):
+                text = disguise.sub(lambda found: self._restored(found[0]), text)
         return set(LETTERS.findall(text))
 
 
@@ -182,13 +185,17 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, telling: dict[str, float]
     Null, empty and unsuspicious texts get the share of toxic documents seen in
     training, below 0.5. Whole texts are read.
     """
+    def toxic_share(word: str) -> float:
+        return max(telling.get(s, 0.0) for s in signs(word))
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         restorer, prior, found = Restorer(model), telling[""], []
+        share = lru_cache(maxsize=200_000)(toxic_share)
         for body in texts:
             clean = 1.0
             for word in restorer.words(body):
-                clean *= 1 - max((telling.get(s, 0.0) for s in signs(word)), default=0.0)
+                clean *= 1 - share(word)
             found.append(max(prior, 1 - clean))
         return pd.Series(found, dtype="float64")
 
