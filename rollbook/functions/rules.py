@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # File names the export picks for a school year: TTD_<year>_S1.tfx and
 # TTD_<year>_S2.tfx, exact case, nothing else in the name.
-SEMESTER_FILE_PATTERN = r"^TTD_([0-9]{4})_S([12])\.tfx$"
+SEMESTER_FILE_PATTERN = r"^TTD_([0-9]{4})_S([12])\.tfx\z"
 
 # Subjects reported in June when taught in semester 1, whatever their stage.
 JUNE_SUBJECTS = ["RPA", "RPM", "AIF", "AIM"]

@@ -51,7 +51,7 @@ def _classes(spark: SparkSession, root: str, cohort: str = "ms") -> DataFrame:
 
 def _teachers(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
-    return C.teacher_export(docs, _classes(spark, root))
+    return C.teacher_export(docs, C.semester_class_rows(docs))
 
 
 # --- archive and documents ---------------------------------------------------------
@@ -145,7 +145,8 @@ def join_lessons_teachers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_classes(spark: SparkSession, root: str) -> DataFrame:
-    return E.number_classes(_docs(spark, root))
+    docs = _docs(spark, root)
+    return E.number_classes(docs, "ms").unionByName(E.number_classes(docs, "swd"))
 
 
 def enrolment_export(spark: SparkSession, root: str) -> DataFrame:

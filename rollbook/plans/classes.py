@@ -166,7 +166,8 @@ def class_export(docs: DataFrame, enrolments: DataFrame, cohort: str = "ms",
 def teacher_export(docs: DataFrame, classes: DataFrame,
                    roster: DataFrame | None = None) -> DataFrame:
     """Roster teachers whose derived code teaches one of ``classes`` in the
-    same school year, in the teacher import layout, distinct."""
+    same school year, in the teacher import layout, distinct. Only the teacher
+    codes of ``classes`` count, so unnumbered rows of one semester do as well."""
     roster = teacher_roster(docs) if roster is None else roster
     coded = roster.withColumn("teacher_code",
                               rules.teacher_code("first_name", "last_name"))

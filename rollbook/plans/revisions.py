@@ -77,11 +77,12 @@ def revision_changes(archive_df: DataFrame) -> DataFrame:
     prev = rows.withColumnRenamed("doc_id", "previous_doc_id") \
         .join(v.select("doc_id", "previous_doc_id"), "previous_doc_id")
     pair = ["doc_id", "previous_doc_id", "student_code", "school_class_code"]
-    both = cur.select(*pair, F.lit(1).alias("in_cur")).join(
-        prev.select(*pair, F.lit(1).alias("in_prev")), pair, "full")
+    # Grouping treats null codes as equal, which a join would not.
+    both = cur.select(*pair, F.lit(1).alias("side")).union(
+        prev.select(*pair, F.lit(-1).alias("side"))).groupBy(*pair).agg(F.sum("side").alias("side"))
     counts = both.groupBy("doc_id").agg(
-        F.sum(F.when(F.col("in_prev").isNull(), 1).otherwise(0)).cast("long").alias("added"),
-        F.sum(F.when(F.col("in_cur").isNull(), 1).otherwise(0)).cast("long").alias("removed"))
+        F.count(F.when(F.col("side") > 0, 1)).alias("added"),
+        F.count(F.when(F.col("side") < 0, 1)).alias("removed"))
     zero = F.lit(0).cast("long")
     return (v.join(counts, "doc_id", "left")
             .select(*KEY, "doc_id", "previous_doc_id",

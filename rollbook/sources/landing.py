@@ -22,8 +22,11 @@ from rollbook.schemas import ARRAYS, DOCUMENT
 
 _CORRUPT = "_corrupt_record"
 
-#: The document schema plus the column that receives unparseable text.
-PARSE_SCHEMA = T.StructType(DOCUMENT.fields + [T.StructField(_CORRUPT, T.StringType())])
+#: A delivered text is parsed as the value of ``document``, followed by a closing
+#: field, so text after the object, a second object or a cut-off end is an error.
+PARSE_SCHEMA = T.StructType([T.StructField("document", DOCUMENT),
+                             T.StructField("end", T.IntegerType()),
+                             T.StructField(_CORRUPT, T.StringType())])
 
 #: Why a delivery cannot be used, in the order the checks apply.
 REASONS = ["bad_name", "empty", "malformed", "missing_array"]
@@ -41,18 +44,21 @@ def classify(deliveries: DataFrame) -> DataFrame:
     the four arrays (null unless good) and ``reason`` (null when good).
     """
     text = strip_bom("body")
-    doc = F.from_json(text, PARSE_SCHEMA, {"mode": "PERMISSIVE",
-                                           "columnNameOfCorruptRecord": _CORRUPT})
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                                 "columnNameOfCorruptRecord": _CORRUPT})
     tagged = (deliveries
               .withColumn("file_name", rules.file_name("path"))
-              .withColumn("_doc", doc)
+              .withColumn("_parsed", parsed)
+              .withColumn("_doc", F.col("_parsed.document"))
               .withColumn("school_number", rules.school_number_from_path("path"))
               .withColumn("year", rules.semester_file_year("file_name"))
               .withColumn("semester", rules.semester_file_semester("file_name")))
     missing = F.greatest(*[F.col("_doc")[a].isNull() for a in ARRAYS])
     reason = (F.when(~rules.semester_file_matched("file_name"), F.lit("bad_name"))
               .when(text.rlike(r"^\s*$"), F.lit("empty"))
-              .when(F.col("_doc").isNull() | F.col("_doc")[_CORRUPT].isNotNull(),
+              .when(F.col("_doc").isNull() | F.col("_parsed")[_CORRUPT].isNotNull()
+                    | F.col("_parsed.end").isNull(),
                     F.lit("malformed"))
               .when(missing, F.lit("missing_array")))
     good = reason.isNull()

@@ -23,15 +23,21 @@ from rollbook.schemas import ARRAYS, DOCUMENT
 #: File names the reader lists (the exact pattern is checked afterwards).
 FILE_GLOB = "TTD_*_S*.tfx"
 
+#: Folder level that names the document when Spark wrote its file.
+DOCUMENT_FOLDER = "document"
+
 
 def read_timetable_files(spark: SparkSession, root: str, encoding: str | None = None,
-                         mode: str = "FAILFAST") -> DataFrame:
+                         mode: str = "FAILFAST", files: str = FILE_GLOB) -> DataFrame:
     """One row per document file: school_number, year, semester, doc_id,
     file_name and the four arrays.
 
     With no ``encoding`` the reader detects UTF-8/16/32 from the bytes and
     skips a byte-order mark; name one (e.g. ``ISO-8859-1``) for other files.
 
+    Files written by ``write_timetable_files`` lie in a folder named after the
+    document; read them with ``files="part-*"``.
+
     ``doc_id`` is derived from the school semester (school * 100000 + year * 10
     + semester), unique because each school folder holds one file per semester.
     """
@@ -39,11 +45,12 @@ def read_timetable_files(spark: SparkSession, root: str, encoding: str | None =
     reader = (spark.read.schema(schema)
               .option("multiLine", "true")
               .option("mode", mode)
-              .option("pathGlobFilter", FILE_GLOB))
+              .option("pathGlobFilter", files))
     if encoding:
         reader = reader.option("encoding", encoding)
     raw = reader.json(root)
-    name = F.col("_metadata.file_name")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"{DOCUMENT_FOLDER}=([^/]+)/", 1)
+    name = F.when(folder != "", folder).otherwise(F.col("_metadata.file_name"))
     return (raw.select("school_number", name.alias("file_name"), *ARRAYS)
             .where(rules.semester_file_matched("file_name"))
             .select("school_number",
@@ -55,6 +62,14 @@ def read_timetable_files(spark: SparkSession, root: str, encoding: str | None =
                     "file_name", *ARRAYS))
 
 
+def write_timetable_files(documents: DataFrame, root: str) -> None:
+    """Write (school_number, file_name, body) as one text file per document,
+    ``<root>/school_number=<N>/document=<file name>/part-*``, from the tasks."""
+    (documents.select("school_number", F.col("file_name").alias(DOCUMENT_FOLDER), "body")
+     .repartition("school_number", DOCUMENT_FOLDER)
+     .write.partitionBy("school_number", DOCUMENT_FOLDER).text(root))
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Per file: its school semester and the lengths of the four arrays."""
     return docs.select(

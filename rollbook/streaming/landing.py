@@ -2,10 +2,11 @@
 
 Delivered files are read with Structured Streaming from the folder of the
 landing table (``readStream`` of parquet with a file-name filter). Delivery
-is at least once, so every job first drops redelivered copies: within the
-stream by ``dropDuplicatesWithinWatermark`` on ``landing_id`` (event time
-``landed_at``, bounded lateness), and across restarts by an anti-join with the
-deliveries already logged. Each micro-batch writes into its own batch folder
+is at least once, so every job first drops redelivered copies: within a
+micro-batch by ``landing_id``, and across batches and restarts by an anti-join
+with the deliveries already logged. Copies share ``landed_at``, so only the part
+of the log from the batch's own time range is read, and a delivery of any age is
+kept. Each micro-batch writes into its own batch folder
 (see ``streaming.tables``) and the query keeps its progress in a checkpoint,
 so a stopped job resumes without losing or doubling a delivery.
 
@@ -31,15 +32,14 @@ from rollbook.streaming import tables
 
 KEY = ["school_number", "year", "semester"]
 
-#: How far behind the newest ``landed_at`` a redelivered copy may arrive and
-#: still be recognised by the in-stream de-duplication.
-DEDUP_WATERMARK = "30 days"
-
 #: A delivery is late when it lands more than this after the file changed.
-LATE_AFTER_SECONDS = 2 * 24 * 3600
+LATE_AFTER_MICROS = 2 * 24 * 3600 * 1_000_000
+
+#: New files of the landing table that one micro-batch may take.
+FILES_PER_BATCH = 1000
 
 
-def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing table of ``root`` as a stream of delivery rows.
 
     The table may be a folder of parquet files (new files are picked up as
@@ -64,20 +64,23 @@ def utc_date(ts: str) -> F.Column:
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (stream.withWatermark("landed_at", DEDUP_WATERMARK)
-             .dropDuplicatesWithinWatermark(["landing_id"])
-             .writeStream.foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-_DELIVERY_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType())])
+_DELIVERY_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()),
+                                 T.StructField("landed_at", T.TimestampType())])
 
 
 def _new_deliveries(spark: SparkSession, batch: DataFrame, log: str, batch_id: int) -> DataFrame:
-    seen = tables.read_log(spark, log, before=batch_id).select("landing_id")
+    """The batch's deliveries, once each, that no earlier batch has logged."""
+    span = batch.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    first, last = (F.lit(t) for t in span.first())
+    seen = (tables.read_log(spark, log, before=batch_id)
+            .where(F.col("landed_at").between(first, last)).select("landing_id"))
     return landing.distinct_deliveries(batch).join(seen, "landing_id", "left_anti")
 
 
@@ -111,7 +114,7 @@ def ingest(spark: SparkSession, root: str, state: str) -> dict[str, str]:
         fresh = fresh.persist()
         tables.write_batch(landing.good_documents(fresh), paths["documents"], batch_id)
         tables.write_batch(landing.quarantine(fresh), paths["quarantine"], batch_id)
-        tables.write_batch(fresh.select("landing_id"), paths["deliveries"], batch_id)
+        tables.write_batch(fresh.select("landing_id", "landed_at"), paths["deliveries"], batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
@@ -159,14 +162,14 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_deliveries(spark, batch, seen_log, batch_id).persist()
-        late = (F.unix_seconds("landed_at") - F.unix_seconds("file_modified")) > LATE_AFTER_SECONDS
+        late = F.unix_micros("landed_at") - F.unix_micros("file_modified") > LATE_AFTER_MICROS
         partial = (fresh.groupBy(rules.school_number_from_path("path").alias("school_number"),
                                  utc_date("landed_at").alias("day"))
                    .agg(F.count(F.lit(1)).alias("files"),
                         F.sum("size_bytes").alias("bytes"),
                         F.count(F.when(late, F.lit(1))).alias("late")))
         tables.write_batch(partial, counts_log, batch_id)
-        tables.write_batch(fresh.select("landing_id"), seen_log, batch_id)
+        tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
@@ -234,7 +237,7 @@ def streaming_conflict_alerts(spark: SparkSession, root: str, state: str) -> Dat
         tables.write_batch(newer.select(*KEY), paths["touches"], batch_id)
         tables.write_batch(newer.select(*KEY, "landing_id", "file_modified"),
                            paths["versions"], batch_id)
-        tables.write_batch(fresh.select("landing_id"), paths["deliveries"], batch_id)
+        tables.write_batch(fresh.select("landing_id", "landed_at"), paths["deliveries"], batch_id)
         newer.unpersist()
         fresh.unpersist()
 
@@ -338,7 +341,7 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
         for name, df in _exports(affected).items():
             tables.write_batch(df, logs[name], batch_id)
         tables.write_batch(won, touches_log, batch_id)
-        tables.write_batch(fresh.select("landing_id"), seen_log, batch_id)
+        tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()
 
     _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
