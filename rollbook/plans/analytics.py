@@ -54,11 +54,11 @@ def subject_enrolment_trend(enrolments: DataFrame) -> DataFrame:
               .groupBy("year", "stage", "sace_code")
               .agg(F.count(F.lit(1)).alias("n_students"),
                    F.countDistinct("school_number").alias("n_schools")))
-    prev = counts.select((F.col("year") + 1).alias("year"), "stage", "sace_code",
-                         F.col("n_students").alias("_prev"))
-    return (counts.join(prev, ["year", "stage", "sace_code"], "left")
-            .select("year", "stage", "sace_code", "n_students", "n_schools",
-                    (F.col("n_students") - F.col("_prev")).alias("change")))
+    years = Window.partitionBy("stage", "sace_code").orderBy("year")
+    previous = F.when(F.lag("year").over(years) == F.col("year") - 1,
+                      F.lag("n_students").over(years))
+    return counts.select("year", "stage", "sace_code", "n_students", "n_schools",
+                         (F.col("n_students") - previous).alias("change"))
 
 
 def school_year_summary(docs: DataFrame, enrolments: DataFrame, classes: DataFrame,

@@ -15,6 +15,8 @@ where it applies), so groups are bounded by one school's staff and classes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ TEACHER_FIELDS = ["teacher_id", "code", "first_name", "last_name", "salutation"]
 #: Order of the per-semester class rows: roster order, then timetable, then class.
 CLASS_ORD = ["roster_semester", "roster_pos", "timetable_pos", "class_pos"]
 
+#: What puts exported class rows in source order, after their semester.
+SOURCE_ORDER = [*CLASS_ORD, "number_order"]
+
 
 def teacher_roster(docs: DataFrame) -> DataFrame:
     """Distinct teacher records of a school year, each with the semester and
@@ -132,10 +137,12 @@ def first_across_semesters(rows: DataFrame) -> DataFrame:
 
 
 def class_number_pairs(enrolments: DataFrame) -> DataFrame:
-    """Distinct (school year, class code, class number) among enrolment rows."""
-    return (enrolments
-            .select(*SY, F.col("school_class_code"), "class_number")
-            .distinct())
+    """Distinct (school year, class code, class number) among enrolment rows,
+    each with the place of its first row (``number_order``): the semester, then
+    the row's ``position`` if the enrolments carry it."""
+    place = ["semester", *[c for c in ("position",) if c in enrolments.columns]]
+    return (enrolments.groupBy(*SY, "school_class_code", "class_number")
+            .agg(F.min(F.struct(*place)).alias("number_order")))
 
 
 def lookup_class_numbers(classes: DataFrame, enrolments: DataFrame) -> DataFrame:
@@ -145,35 +152,44 @@ def lookup_class_numbers(classes: DataFrame, enrolments: DataFrame) -> DataFrame
     return classes.join(pairs, [*SY, "school_class_code"], "left")
 
 
-def class_layout(rows: DataFrame) -> DataFrame:
+def class_layout(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(
         "school_number", "year", "stage", "sace_code", "credits",
         F.col("class_number").cast("int").alias("class_number"),
         F.lit("").alias("program_variant"), "semester", "teacher_code",
-        "school_class_code", "results_due")
+        "school_class_code", "results_due", *keep)
 
 
 def class_export(docs: DataFrame, enrolments: DataFrame, cohort: str = "ms",
-                 roster: DataFrame | None = None) -> DataFrame:
+                 roster: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Numbered class import rows of one cohort per school year.
 
-    ``enrolments`` is the enrolment export of the same documents and cohort.
+    ``enrolments`` is the enrolment export of the same documents and cohort;
+    ``keep`` names further columns to return, such as ``SOURCE_ORDER``.
     """
     rows = first_across_semesters(semester_class_rows(docs, cohort, roster))
-    return class_layout(lookup_class_numbers(rows, enrolments))
+    return class_layout(lookup_class_numbers(rows, enrolments), *keep)
 
 
 def teacher_export(docs: DataFrame, classes: DataFrame,
                    roster: DataFrame | None = None) -> DataFrame:
+    """The teachers of ``ordered_teachers`` in the teacher import layout."""
+    return ordered_teachers(docs, classes, roster).drop("roster_order")
+
+
+def ordered_teachers(docs: DataFrame, classes: DataFrame,
+                     roster: DataFrame | None = None) -> DataFrame:
     """Roster teachers whose derived code teaches one of ``classes`` in the
     same school year, in the teacher import layout, distinct. Only the teacher
-    codes of ``classes`` count, so unnumbered rows of one semester do as well."""
+    codes of ``classes`` count, so unnumbered rows of one semester do as well.
+    ``roster_order`` is the row's first place in the roster."""
     roster = teacher_roster(docs) if roster is None else roster
     coded = roster.withColumn("teacher_code",
                               rules.teacher_code("first_name", "last_name"))
     taught = classes.select(*SY, "teacher_code").where(F.col("teacher_code").isNotNull())
     active = coded.join(taught, [*SY, "teacher_code"], "left_semi")
-    return active.select(
+    rows = active.select(
+        F.struct("roster_semester", "roster_pos").alias("place"),
         "school_number", "year", "teacher_code",
         F.col("last_name").alias("family_name"),
         rules.initials("first_name").alias("initials"),
@@ -183,7 +199,8 @@ def teacher_export(docs: DataFrame, classes: DataFrame,
         F.lit("").alias("email_address"),
         F.col("first_name").alias("given_names"),
         F.lit("").alias("date_of_birth"),
-        F.lit("").alias("gender")).distinct()
+        F.lit("").alias("gender"))
+    return rows.groupBy(*TEACHER_COLUMNS).agg(F.min("place").alias("roster_order"))
 
 
 def semi_join_active_teachers(docs: DataFrame, classes: DataFrame) -> DataFrame:

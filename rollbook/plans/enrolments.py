@@ -9,11 +9,10 @@ accredited classes (packed code present) of one cohort.
 
 Plan shape: the class side (classes, distinct timetable pairs, distinct
 teachers) is joined first, because it is small per document, and the lesson
-table, the largest, is shuffled once to meet it on (document, class code); the
-distinct reuses that partitioning. Class numbers are computed from per-code
-aggregates and joined back (a broadcast when adaptive execution measures them
-small). Every key includes the document, so a hot school only ever meets its
-own rows.
+table, the largest, is read and shuffled once to meet it on (document, class
+code); the distinct reuses that partitioning and keeps each row's position in
+the source. Class numbers are ranks of these positions within a document. Every
+key includes the document, so a hot school only ever meets its own rows.
 """
 
 from __future__ import annotations
@@ -99,15 +98,16 @@ def enrolment_rows(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Distinct enrolment combinations before numbering.
 
     Columns: DOC, student_code, bos_code, class_code, class_name_id,
-    bos_class_code and the derived stage, sace_code, credits, stage_key.
-    The distinct runs on the join's own partitioning (document, class code).
+    bos_class_code, the derived stage, sace_code, credits, stage_key, and
+    ``position``: where the combination first occurs in the document (student,
+    lesson, class element). The distinct runs on the join's own partitioning.
     """
     joined = archive.lessons(docs).join(scheduled_classes(docs, cohort),
                                         [*DOC, "class_code"])
     rows = (joined
-            .select(*DOC, "student_code", "bos_code", "class_code", "class_name_id",
-                    "bos_class_code", "teacher_id", "teacher_source_code")
-            .distinct()
+            .groupBy(*DOC, "student_code", "bos_code", "class_code", "class_name_id",
+                     "bos_class_code", "teacher_id", "teacher_source_code")
+            .agg(F.min(F.struct("student_pos", "lesson_pos", "class_pos")).alias("position"))
             .drop("teacher_id", "teacher_source_code"))
     return rows.select("*", *_group_columns())
 
@@ -137,13 +137,22 @@ def class_numbers(docs: DataFrame, cohort: str = "ms") -> DataFrame:
 
 
 def numbered_enrolments(docs: DataFrame, cohort: str = "ms") -> DataFrame:
-    """Enrolment rows with their class number (internal columns kept)."""
-    return enrolment_rows(docs, cohort).join(class_numbers(docs, cohort),
-                                             [*DOC, *NUMBER_GROUP, "class_code"])
+    """Enrolment rows with their class number (internal columns kept).
+
+    The numbers are those of ``class_numbers``, ranked here over the rows at
+    hand. A window never holds more than one document's group.
+    """
+    code = Window.partitionBy(*DOC, *NUMBER_GROUP, "class_code")
+    group = Window.partitionBy(*DOC, *NUMBER_GROUP).orderBy("first")
+    return (enrolment_rows(docs, cohort)
+            .withColumn("first", F.min("position").over(code))
+            .withColumn("class_number", F.when(F.col("stage_key") == -1, F.lit(0))
+                        .otherwise(F.dense_rank().over(group)))
+            .drop("first"))
 
 
-def enrolment_layout(rows: DataFrame) -> DataFrame:
-    """The 20 enrolment import columns, in import order."""
+def enrolment_layout(rows: DataFrame, *keep: str) -> DataFrame:
+    """The 20 enrolment import columns, in import order, and those in ``keep``."""
     school = F.col("school_number")
     return rows.select(
         school.alias("school_number"),
@@ -160,7 +169,7 @@ def enrolment_layout(rows: DataFrame) -> DataFrame:
         F.col("class_code").alias("school_class_code"),
         F.lit("").alias("stage1_grade"),
         F.lit("").alias("partial_credits"),
-        F.col("student_code").alias("ed_id"))
+        F.col("student_code").alias("ed_id"), *keep)
 
 
 def enrolment_export(docs: DataFrame, cohort: str = "ms") -> DataFrame:

@@ -327,12 +327,17 @@ WHERE bos_class_code IS NOT NULL AND NOT regexp_matches(bos_class_code, '^[0-9]'
 GROUP BY school_number, year, semester, bos_class_code
 """
 
-NUMBER_CLASSES_SQL = _ENROLMENTS + """
+_MS_NUMBERS = _ENROLMENTS + """
 SELECT DISTINCT school_number, year, semester, 'ms' AS cohort, stage, sace_code, credits,
        class_code AS school_class_code, CAST(class_number AS INTEGER) AS class_number
 FROM enrolments
 """
 
+_SWD_NUMBERS = _MS_NUMBERS.replace("NOT contains(bos_class_code, 'SWD')", "contains(bos_class_code, 'SWD')") \
+    .replace("'ms' AS cohort", "'swd' AS cohort")
+
+NUMBER_CLASSES_SQL = f"SELECT * FROM ({_MS_NUMBERS}) UNION ALL SELECT * FROM ({_SWD_NUMBERS})"
+
 FLAG_SHARED_CLASS_CODES_SQL = CLASS_EXPORT_SQL.replace(
     "\nSELECT k.school_number, k.year, k.stage", "\n, class_rows AS (\nSELECT k.school_number, k.year, k.stage", 1) + r"""
 )

@@ -71,25 +71,13 @@ def current_documents(archive: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_uploads")))
 
 
-#: Largest key list attached to the archive by broadcast. A key row is four
-#: numbers (~32 bytes), so this bound keeps the broadcast under ~256 MB.
-MAX_BROADCAST_KEYS = 8_000_000
-
-
-def with_arrays(keys: DataFrame, archive: DataFrame,
-                max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def with_arrays(keys: DataFrame, archive: DataFrame) -> DataFrame:
     """Attach the four arrays of the archive to a table of document keys.
 
     ``keys`` must carry ``doc_id``; the result has the keys' columns and the
-    arrays, one row per key row. The key list is counted first (a scan of the
-    small id columns): up to ``max_broadcast_keys`` rows it is broadcast, so
-    the archive is read in place and its arrays never cross the network;
-    beyond that the join falls back to a shuffle join.
+    arrays, one row per key row. Spark picks the join by the size of the keys.
     """
-    arrays = archive.select("doc_id", *ARRAYS)
-    if keys.count() <= max_broadcast_keys:
-        keys = F.broadcast(keys)
-    return keys.join(arrays, "doc_id")
+    return keys.join(archive.select("doc_id", *ARRAYS), "doc_id")
 
 
 def current_document_rows(archive: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def test_adding_a_school_changes_no_other_school(spark, golden_docs):
 def test_class_numbers_are_dense(spark):
     root = compare.data_root("sf0.01")
     numbers = jobs.number_classes(spark, root).where(F.col("stage").isNotNull())
-    gaps = (numbers.groupBy("school_number", "year", "semester", "stage", "sace_code", "credits")
+    gaps = (numbers.groupBy("school_number", "year", "semester", "cohort", "stage", "sace_code",
+                            "credits")
             .agg(F.max("class_number").alias("m"), F.count(F.lit(1)).alias("n"),
                  F.min("class_number").alias("lo"))
             .where((F.col("m") != F.col("n")) | (F.col("lo") != 1)))
