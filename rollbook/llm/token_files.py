@@ -20,28 +20,38 @@ from pyspark.sql import functions as F
 
 CACHED = 1_000_000      # encoded words kept per task process
 ROWS = 1000             # documents encoded at once
+PARTS = re.compile(r" ?(?:[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n(?!\s)")
 LAYOUT = {"compression": "zstd", "orc.stripe.size": str(32 << 20), "orc.row.index.stride": "1000",
           "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
 
+def _visible_bytes() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: printable
+    Latin-1 characters stand for themselves, the others follow from U+0100."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(0x100 + k) for k, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
     A single space between two visible characters always starts a new piece of
     the byte-level pattern, so a text may be cut there and the ids joined. Texts
-    that name an added token are encoded whole.
+    that name an added token are encoded whole. A word of Latin letters, digits
+    and ASCII marks (no apostrophes) is cut further by ``PARTS``, just as the
+    pattern cuts it, and its parts go straight to the tokenizer's BPE model.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.visible = _visible_bytes()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.part = lru_cache(maxsize=CACHED // 10)(self._encode_part)
 
     def _pieces(self, text: str) -> list[str]:
         if any(t in text for t in self.added):
@@ -51,13 +61,27 @@ class WordEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + w for w in rest]]
 
+    def _encode_part(self, part: str) -> bytes:
+        spelled = part.encode().decode("latin-1").translate(self.visible)
+        return np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        whole = []
+        for piece in new:
+            parts = PARTS.findall(piece)
+            if sum(map(len, parts)) == len(piece) and not any(t in piece for t in self.added):
+                self.known[piece] = b"".join(map(self.part, parts))
+            else:
+                whole.append(piece)
+        for piece, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED:
             self.known.clear()
         pieces = [self._pieces(t) for t in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*pieces) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
