@@ -8,8 +8,9 @@ The edges are then rewired in two alternating steps until they stop changing:
 the larger neighbours of every node move to its smallest neighbour, then the
 smaller ones do. Every component ends as a star around its smallest node, after
 a number of rounds that grows with the logarithm of the longest chain. Each
-round is checkpointed into the session's checkpoint folder, so lineage stays
-short and a lost executor only repeats the current round.
+round's edges are written to the session's shared folder, so lineage stays
+short, a lost executor only repeats the current round, and Spark knows how large
+the edges are when it picks the next round's joins.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.session import shared_root
+from rollbook.session import new_run_dir
 
 
 def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
@@ -27,26 +28,33 @@ def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
     return neighbours.join(smallest, "u")
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _written(rows: DataFrame) -> DataFrame:
+    path = new_run_dir(rows.sparkSession, "components") + "/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node (a) has one neighbour (b), which has none itself."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def star_edges(edges: DataFrame) -> DataFrame:
     """Rewire undirected ``edges`` (a, b) into (a, b) with b the smallest node
     of a's component; smallest nodes themselves have no row."""
-    shared_root(edges.sparkSession)
-    edges = edges.where("a != b").checkpoint()
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
-        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        large = (_move_to_smallest(both).where("v > u")
-                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
-        down = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = _written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                     .where("a != b").distinct())
+    while not _settled(edges):
+        both = edges.union(edges.select("b", "a")).toDF("u", "v")
+        large = _move_to_smallest(both).where("v > u")
+        down = large.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
         moved = _move_to_smallest(down)
-        edges = (moved.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
-                 .where("a != b").distinct().checkpoint())
+        edges = _written(moved.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
+                         .where("a != b").distinct())
     return edges
 
 
@@ -57,9 +65,7 @@ def connected_components(memberships: DataFrame, node: str, key: str) -> DataFra
     columns of any orderable type (structs included). Nodes without keys are
     not in the input and so not in the output. Returns (node, component).
     """
-    shared_root(memberships.sparkSession)
-    members = (memberships.select(F.col(node).alias("n"), F.col(key).alias("k"))
-               .distinct().checkpoint())
+    members = _written(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
     first = members.groupBy("k").agg(F.min("n").alias("b"))
     stars = star_edges(members.join(first, "k")
                        .select(F.col("n").alias("a"), "b").distinct())
