@@ -97,7 +97,9 @@ def cohort(bos_class_code: str | Column) -> Column:
 
 
 def in_cohort(bos_class_code: str | Column, which: str) -> Column:
-    """Row filter for one cohort: 'ms' (mainstream) or 'swd'."""
+    """Row filter for a cohort: 'ms' (mainstream), 'swd' or 'both'."""
+    if which == "both":
+        return F.lit(True)
     if which == "swd":
         return is_swd(bos_class_code)
     if which == "ms":

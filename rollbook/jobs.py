@@ -157,6 +157,15 @@ def enrolment_results_due(spark: SparkSession, root: str) -> DataFrame:
     return CK.enrolment_results_due(_enrolments(spark, root))
 
 
+def import_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Problems in the import files, listed before they are uploaded."""
+    docs = _docs(spark, root)
+    enrolments = E.enrolment_export(docs)
+    classes = C.class_export(docs, enrolments)
+    return CK.import_preflight(classes, enrolments,
+                               C.teacher_export(docs, C.semester_class_rows(docs)))
+
+
 def unrouted_enrolments(spark: SparkSession, root: str) -> DataFrame:
     return CK.unrouted_enrolments(_enrolments(spark, root))
 
@@ -281,6 +290,10 @@ def subject_enrolment_trend(spark: SparkSession, root: str) -> DataFrame:
     return AN.subject_enrolment_trend(_enrolments(spark, root))
 
 
+def student_credit_totals(spark: SparkSession, root: str) -> DataFrame:
+    return AN.student_credit_totals(E.enrolment_rows(_docs(spark, root), "both"))
+
+
 def school_year_summary(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     enrol = E.enrolment_export(docs)
@@ -325,6 +338,10 @@ def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     return RV.revision_changes(_archive(spark, root))
 
 
+def enrolment_history(spark: SparkSession, root: str) -> DataFrame:
+    return RV.enrolment_history(_archive(spark, root))
+
+
 def duplicate_uploads(spark: SparkSession, root: str) -> DataFrame:
     return RV.duplicate_uploads(_archive(spark, root))
 

@@ -16,6 +16,31 @@ from rollbook.schemas import SY
 KEY = ["school_number", "year", "semester"]
 
 
+def student_credit_totals(rows: DataFrame) -> DataFrame:
+    """Stage 1 and 2 credits per registration number, over all years and schools.
+
+    ``rows`` are the enrolment rows of both cohorts. A subject counts once per
+    semester, or once per year if its 20 credits mean a full-year subject, however
+    many classes, teachers or schools repeat it. Rows without a registration
+    number, a stage of 1 or 2 or two-digit credits don't count.
+    """
+    subject = ["registration_number", "year", "term", "stage", "sace_code", "credits"]
+    per_subject = (rows
+                   .withColumn("registration_number", F.btrim("bos_code", F.lit(" \t\n\x0b\f\r")))
+                   .where((F.col("registration_number") != "") & F.col("stage").isin(1, 2)
+                          & F.col("credits").rlike(r"\A[0-9]{2}\z"))
+                   .withColumn("term", F.when(F.col("credits") != "20", F.col("semester")))
+                   .groupBy(*subject).agg(F.collect_set("school_number").alias("schools")))
+
+    def credits_of(stage: int) -> F.Column:
+        return F.sum(F.when(F.col("stage") == stage, F.col("credits").cast("long")).otherwise(0))
+
+    return per_subject.groupBy("registration_number").agg(
+        credits_of(1).alias("stage1_credits"), credits_of(2).alias("stage2_credits"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("schools")))).cast("long").alias("n_schools"))
+
+
 def class_sizes(enrolments: DataFrame) -> DataFrame:
     """Students and rows per exported class code and semester."""
     return (enrolments

@@ -108,6 +108,40 @@ def route_enrolment_files(enrolments: DataFrame, swd: bool = False) -> DataFrame
             .groupBy(*SY, "file").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _problems(rows: DataFrame, *found: tuple[str, F.Column, str]) -> DataFrame:
+    """One row per problem of each file row; ``found`` has name, condition and
+    the column that names the item."""
+    each = F.array(*[F.when(condition, F.struct(F.lit(name).alias("problem"), F.col(item).alias("item")))
+                     for name, condition, item in found])
+    return (rows.select(*SY, "file", F.explode(F.filter(each, lambda p: p.isNotNull())).alias("p"))
+            .select(*SY, "file", "p.problem", "p.item"))
+
+
+def import_preflight(classes: DataFrame, enrolments: DataFrame, teachers: DataFrame) -> DataFrame:
+    """What the authority would refuse in the import files, or could not match
+    between them, with the number of rows each problem affects."""
+    too_long = F.length("school_class_code") > rules.MAX_CLASS_CODE_LENGTH
+    classes = (classes.withColumn("file", rules.class_file("stage", "semester"))
+               .where(F.col("file").isNotNull()))
+    enrolments = (enrolments.withColumn("file", rules.enrolment_file("stage", "semester"))
+                  .where(F.col("file").isNotNull()))
+    numbered = [*SY, "school_class_code", "class_number"]
+    known = classes.select(*numbered).distinct().withColumn("known", F.lit(True))
+    found = [
+        _problems(classes, ("long_class_code", too_long, "school_class_code"),
+                  ("no_teacher_code", F.col("teacher_code").isNull(), "school_class_code"),
+                  ("no_class_number", F.col("class_number").isNull(), "school_class_code")),
+        _problems(enrolments.join(known, numbered, "left"),
+                  ("long_class_code", too_long, "school_class_code"),
+                  ("no_class_row", F.col("known").isNull(), "school_class_code"),
+                  ("no_registration_number", F.col("registration_number") == "", "student_code")),
+        _problems(teachers.withColumn("file", F.lit("TeacherImport")),
+                  ("special_character", F.col("given_names").rlike("[^A-Za-z]"), "teacher_code")),
+    ]
+    return (found[0].union(found[1]).union(found[2])
+            .groupBy(*SY, "file", "problem", "item").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def unrouted_enrolments(enrolments: DataFrame) -> DataFrame:
     return (enrolments.where(rules.enrolment_file("stage", "semester").isNull())
             .groupBy(*KEY, "stage").agg(F.count(F.lit(1)).alias("rows")))

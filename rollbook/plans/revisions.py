@@ -91,6 +91,32 @@ def revision_changes(archive_df: DataFrame) -> DataFrame:
                     (F.col("fingerprint") == F.col("previous_fingerprint")).alias("identical")))
 
 
+def enrolment_history(archive_df: DataFrame) -> DataFrame:
+    """From when to when each student was in each class, over all uploads.
+
+    Uploads of a school semester are numbered in version order. The numbers at
+    which a (student, class) pair occurs, less their rank, are equal within a run
+    of consecutive uploads. A window holds one pair's uploads only. ``valid_to``
+    is when the first upload without the pair arrived, null for current pairs.
+    """
+    order = Window.partitionBy(*KEY).orderBy(*_VERSION_ORDER)
+    uploads = archive.eligible_uploads(archive_df).select(
+        "doc_id", "uploaded_at", F.row_number().over(order).alias("version"),
+        F.lead("uploaded_at").over(order).alias("replaced_at"))
+    pair = [*KEY, "student_code", "school_class_code"]
+    held = (E.enrolment_rows(_upload_docs(archive_df))
+            .select(*KEY, "doc_id", "student_code", F.col("class_code").alias("school_class_code"))
+            .distinct().join(uploads, "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*pair).orderBy("version"))
+    runs = held.withColumn("run", F.col("version") - rank).groupBy(*pair, "run").agg(
+        F.min(F.struct("version", "doc_id", "uploaded_at")).alias("first"),
+        F.max(F.struct("version", "replaced_at")).alias("last"),
+        F.count(F.lit(1)).alias("n_uploads"))
+    return runs.select(*pair, F.col("first.doc_id").alias("first_doc_id"),
+                       F.col("first.uploaded_at").alias("valid_from"),
+                       F.col("last.replaced_at").alias("valid_to"), "n_uploads")
+
+
 def late_corrections(archive_df: DataFrame) -> DataFrame:
     """Uploads filed at or after their semester's end, and whether each is
     the current document."""
