@@ -44,7 +44,7 @@ def test_token_files_hold_the_tokenizers_ids(spark):
 
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", " ", "a b", " lead", "trail ", "two  spaces", "tab\t x", "line\n\n next\n", "it's o'clock 12 34",
-             "<|endoftext|> named", "x <|endoftext|>", "ünï cödé 　wide", "a \n b", "word " * 3000]
+             "<|endoftext|> named", "x <|endoftext|>", "ünï cödé 　wide", "a \n b", "déjà-vu, 3rd!\nnext (x)...", "word " * 3000]
     rows = [(1000 - 3 * i, t) for i, t in enumerate(texts)]
     path = tempfile.mkdtemp() + "/ids"
     token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, tokenizer)
