@@ -1,7 +1,7 @@
 """Secret scans with a random forest against false positives.
 
-A broad pattern proposes long tokens that hold a digit. What they look like and
-where they stand (length, character transitions, share covered by dictionary
+Candidates are long tokens that hold a digit, addresses with a password, and
+whatever is assigned to a secret's name. What they look like and where they stand (length, character transitions, share covered by dictionary
 words, path characters, neighbouring words) goes to a random forest trained from
 labelled findings, which keeps the secrets and drops identifiers, addresses and
 numbers that only look like them.
@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.common import stored, words
 
-CANDIDATE = re.compile(r"(?<![\w+/.:@=-])(?:\w{2,20}=)?(?=[\w+/.:@-]*\d)[\w+/.:@-]{12,}")
+TOKEN = re.compile(r"(?<![\w+/.:@=-])(?:[\w.-]++=)?(?P<value>(?=[\w+/.:@-]*\d)[\w+/.:@-]{12,})")
+LOGIN = re.compile(r"(?<![\w+.-])(?P<value>[\w+.-]++://[^\s/:@\"']*+:[^\s/\"']+@[^\s\"']+)")
+ASSIGNED = re.compile(r"[=:]+>?")
+VALUE = re.compile(r"""[^\S\n]*+(?:(?:Bearer|Basic)[^\S\n]++)?
+    (?:"(?P<double>(?:[^"\\\n]|\\.)++)" | '(?P<single>(?:[^'\\\n]|\\.)++)' | ["']?(?P<bare>[^\s"']\S*))""", re.X | re.I)
+SECRET_NAME = re.compile(r"passw|passphrase|pwd|secret|token|credential|authorization|(?:api|access|private)key"
+                         r"|(?<![^\W_])(?:pass|auth|key)s?(?![^\W_])", re.I)
 NEIGHBOURS = re.compile(r"pass|secret|token|key|pwd|credential|auth", re.I)
 FEATURES = ["length", "transitions", "digits", "upper", "covered", "path", "named", "quoted"]
 FINDING = "doc_id long, start long, finding string, before string, " + ", ".join(
@@ -49,6 +55,40 @@ def describe(value: str, before: str, known: re.Pattern) -> tuple[float, ...]:
             float(bool(NEIGHBOURS.search(before))), float(before[-1:] in {'"', "'", "="}))
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values assigned to a secret's name start and end, whatever their
+    length and characters. A quoted value ends at its closing quote, any other at
+    white space."""
+    last = 0
+    for m in ASSIGNED.finditer(text):
+        name = text[last:m.start()].rstrip().rstrip("\"'").rsplit(None, 1)[-1:]
+        last = m.end()
+        if name and SECRET_NAME.search(name[0]) and (value := VALUE.match(text, last)):
+            start, end = value.span(value.lastgroup)
+            if value.lastgroup == "bare":
+                found = value["bare"]
+                if "?" in name[0] or "&" in name[0]:    # one parameter of an address
+                    found = found.partition("&")[0]
+                end = start + len(found.rstrip(",;\"'"))
+            if end > start:
+                yield start, end
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in order; of overlapping ones the first,
+    and of those with one start the longest."""
+    spans = [m.span("value") for m in TOKEN.finditer(text)]
+    if "://" in text:
+        spans += [m.span("value") for m in LOGIN.finditer(text)]
+    spans += assigned_values(text)
+    kept, free = [], 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if start >= free:
+            kept.append((start, end))
+            free = end
+    return kept
+
+
 def find_candidates(docs: DataFrame, known_words: list[str], id_column: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per candidate: doc_id, start, finding, the text before it, features.
@@ -60,10 +100,8 @@ def find_candidates(docs: DataFrame, known_words: list[str], id_column: str = "d
         for batch in batches:
             rows = []
             for doc_id, body in zip(batch["id"], batch["text"]):
-                for m in CANDIDATE.finditer(body or ""):
-                    name, _, value = m[0].rpartition("=")
-                    at = m.start() + len(m[0]) - len(value)
-                    before = body[max(0, at - CONTEXT):at]
+                for at, end in candidates(body or ""):
+                    value, before = body[at:end], body[max(0, at - CONTEXT):at]
                     rows.append((doc_id, at, value, before, *describe(value, before, known)))
             yield pd.DataFrame(rows, columns=columns)
 
