@@ -109,9 +109,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Likely secrets in documents, after the forest has dropped false positives.
-    It learns from the findings whose format leaves no doubt."""
+    It learns from the findings whose format leaves no doubt and judges the others."""
     docs = read(spark, root, "documents")
     findings = stored(secrets.find_candidates(docs, secrets.dictionary(docs)), "secret-candidates")
     labelled = findings.withColumn("label", secrets.label_by_format())
-    return secrets.score_findings(findings, labelled).where("score >= 0.5").select(
+    scored = secrets.score_findings(labelled, labelled).withColumn(
+        "score", F.coalesce(F.col("label").cast("double"), "score"))
+    return scored.where("score >= 0.5").select(
         "doc_id", "start", F.length("finding").alias("length"), "score")

@@ -109,13 +109,23 @@ def find_candidates(docs: DataFrame, known_words: list[str], id_column: str = "d
 
 
 def label_by_format() -> Column:
-    """Labels for findings whose format leaves no doubt, else null: 1 for cloud
-    access keys and values assigned to a secret's name, 0 for addresses, phone,
-    account and version numbers."""
+    """Labels for findings whose format leaves no doubt, else null.
+
+    1: cloud access keys, signed web tokens, addresses with a password, and values
+    assigned to a secret's name, but for placeholders, calls and prose after a colon.
+    0: what is as a whole an e-mail address, a plain web address or a number (IP
+    addresses, dates and phone numbers among them). Web addresses with a long part
+    may hold a key there and have no label.
+    """
     value, before = F.col("finding"), F.col("before")
-    secret = value.rlike("^AKIA[0-9A-Z]{16}$") | before.rlike(
-        r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$")
-    public = value.rlike(r"^[\d.:+/-]+$|@|^https?:|^[A-Z]{2}\d{2}[A-Z0-9]{8,30}$|[./].*[./]")
+    name = r"(?i)(password|passwd|passphrase|pwd|secret|token|(api|access|private|secret)[_-]?key)[\"']?\s*"
+    assigned = before.rlike(name + r"(=>?\s*[\"']?|:\s*[\"'])$") | (
+        before.rlike(name + r":\s*$") & value.rlike(r"[^\p{L}\p{M}'’.,:;!?()-]"))
+    placeholder = value.rlike(r"(?i)^(none|null|nil|true|false|undefined|[*x.]+|\$\{.*|<.*>|\{\{.*|[\w.]+\(.*)$")
+    secret = (value.rlike(r"^AKIA[0-9A-Z]{16}$|^eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*$|^[\w+.-]+://[^\s/:@]*:[^\s/]+@")
+              | assigned & ~placeholder)
+    public = value.rlike(r"^[\d.:+/-]+$|^[\w.+-]+@[\w-]+(\.[\w-]+)+[.:]?$"
+                         r"|^https?://[\w.-]+(:\d+)?(/[\w.:+-]{0,19})*$")
     return F.when(secret, 1).when(public, 0).cast("int")
 
 
