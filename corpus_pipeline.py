@@ -17,8 +17,15 @@ SHARDS = 40
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without letters."""
-    found = language_id.predict_language(docs, language_id.fit_profiles(docs))
+    """Drop documents that are in no language: null texts and texts without letters.
+
+    Where no document names its language there is no profile to compare with, and
+    every text with a letter stays.
+    """
+    profiles = language_id.fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_language(docs, profiles)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 
