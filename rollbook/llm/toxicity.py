@@ -26,16 +26,21 @@ from pyspark.sql import functions as F
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 JOIN_COST = 1.0         # log-probability paid for each separator read as noise
+SINGLE_COST = 3.0       # the same for a doubled substitute read as one letter
+PLAIN = "!|+"           # substitutes that are plain punctuation at a word's end
 LABELLED = 20_000       # labelled documents the telling words are learned from
 BOUND = 0.5             # least proven share of toxic documents among a word's documents
 CONFIDENCE = 3.0        # standard deviations of that proof
 
 MARKS = re.escape("".join(DISGUISES))
-SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ ._*-][^\W\d_]){2,}(?!\w)")
-MIXED = re.compile(rf"(?<![\w{MARKS}])(?=[{MARKS}]*[^\W\d_])[^\W_{MARKS}]*(?:[{MARKS}]+[^\W\d_]+)+(?!\w)")
+SPACED = re.compile(rf"(?<!\S)(?=(?:[{MARKS}][ ._*-])*[^\W\d_])(?:[^\W\d_]|[{MARKS}])"
+                    rf"(?:[ ._*-](?:[^\W\d_]|[{MARKS}])){{2,}}(?!\w)")
+MIXED = re.compile(rf"(?<![\w{MARKS}])(?=[{MARKS}]*[^\W\d_])[^\W_{MARKS}]*+[{MARKS}]++"
+                   rf"(?:[^\W\d_]++[{MARKS}]*+)*+(?!\w)")
+ENDED = re.compile(rf"([^\W\d_]+)[{MARKS}]+")
 STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 # What a text must hold for the slower patterns to match at all.
-DISGUISED = [(SPACED, SPACED), (re.compile(rf"[{MARKS}][^\W\d_]"), MIXED),
+DISGUISED = [(SPACED, SPACED), (re.compile(rf"[{MARKS}][^\W\d_]|[^\W\d_][{MARKS}]"), MIXED),
              (re.compile(r"([^\W\d_])\1\1"), STRETCHED)]
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -82,7 +87,7 @@ def fit_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
     """Per run of equal characters, what may have been meant and its cost."""
-    steps = []
+    steps, end = [], len(stretch.rstrip(PLAIN))
     for run in re.finditer(r"(.)\1*", stretch, re.S):
         char, length = run[1], len(run[0])
         if char in " ._*-":
@@ -90,7 +95,10 @@ def lattice(stretch: str) -> list[list[tuple[str, float]]]:
             continue
         meant = DISGUISES.get(char, char)
         kept = {length} if length < 3 and char not in DISGUISES else {1, 2}
-        steps.append([(c * k, 0.0) for c in meant for k in sorted(kept) if k <= length])
+        single = SINGLE_COST if length == 2 and char in DISGUISES else 0.0
+        steps.append([(c * k, single * (k == 1)) for c in meant for k in sorted(kept) if k <= length])
+        if run.start() >= end:
+            steps[-1].append(("", 0.0))
     return steps
 
 
@@ -117,7 +125,12 @@ class Restorer:
     """Restores whole texts; stretches seen before are remembered."""
 
     def __init__(self, model: np.ndarray):
-        self._restored = lru_cache(maxsize=100_000)(lambda stretch: restore(stretch, model))
+        def spelled(stretch: str) -> str:
+            # Of a word with digits or signs after it (idiot1) the word itself counts too.
+            plain = ENDED.fullmatch(stretch)
+            return restore(stretch, model) + (f" {plain[1]}" if plain else "")
+
+        self._restored = lru_cache(maxsize=100_000)(spelled)
 
     def words(self, text: str | None) -> set[str]:
         """The distinct lower-case words of the restored text."""
