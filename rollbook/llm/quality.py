@@ -3,7 +3,8 @@
 A document has two histograms: its characters by class (upper case, digits,
 punctuation and symbols, white space, other letters) and its frequent short
 words by word. Both are compared with the references of its language by
-Jensen-Shannon distance (0 alike, 1 disjoint).
+Jensen-Shannon distance (0 alike, 1 disjoint). Each of the two has a limit of its
+own, set by the typical distance of the language's documents.
 Documents below a minimum length have unstable histograms and are judged by the
 base rules alone. Everything is SQL functions on one row at a time; only the
 references need a shuffle.
@@ -11,6 +12,7 @@ references need a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,7 @@ COMMON_WORDS = 16       # reference words per language
 COMMON_LENGTH = 5       # characters of a reference word at most
 GAP = "  "              # between short words, so each can be counted with its spaces
 MIN_WORDS = 50          # below this the histograms are not judged
-MAX_DISTANCE = 0.3      # mean distance of both histograms to the nearest reference
+SLACK = 0.25            # a limit's place between the typical distance (0) and disjoint (1)
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
@@ -123,9 +125,9 @@ def _numbers(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def reference_distance(m: Column, lang: Column, references: list[dict]) -> Column:
-    """The mean distance of a document's two histograms to its language's; without
-    a known language, to the nearest."""
+def reference_distances(m: Column, lang: Column, references: list[dict]) -> Column:
+    """An array of (lang, chars, words): how far a document's two histograms are from
+    its language's; without a known language, from every language's."""
     chars = F.array(*[c / F.greatest(m["word_chars"] + m["space"], F.lit(1)) for c in _classes(m)])
 
     def to(ref: dict, classes: Column) -> Column:
@@ -140,19 +142,43 @@ def reference_distance(m: Column, lang: Column, references: list[dict]) -> Colum
         histogram = let(known, lambda k: F.concat(k, F.array(
             F.lit(1.0) - F.aggregate(k, F.lit(0.0), lambda a, x: a + x))))
         words_apart = _distance(histogram, _numbers(ref["shares"]))
-        return (_distance(classes, _numbers(ref["classes"])) + words_apart) / 2
+        return F.struct(F.lit(ref["lang"]).alias("lang"), words_apart.alias("words"),
+                        _distance(classes, _numbers(ref["classes"])).alias("chars"))
 
     if not references:
-        return F.lit(None).cast("double")
+        return F.array().cast("array<struct<lang:string,words:double,chars:double>>")
     own = F
     for r in references:
-        own = own.when(lang == r["lang"], to(r, chars))
-    return own.otherwise(F.array_min(let(chars, lambda c: F.array(*[to(r, c) for r in references]))))
+        own = own.when(lang == r["lang"], F.array(to(r, chars)))
+    return own.otherwise(let(chars, lambda c: F.array(*[to(r, c) for r in references])))
+
+
+def fit_limits(compared: DataFrame, references: list[dict], min_words: int = MIN_WORDS,
+               slack: float = SLACK) -> dict[str, tuple[float, float]]:
+    """Per language the largest distances (characters, words) of a usual document,
+    from the median distances of all its documents long enough to be judged.
+
+    The limit for words stays below the distance of a text without any reference
+    word, unless most documents of the language are such texts.
+    """
+    own = F.col("apart")[0]
+    medians = (compared.where(F.col("lang").isNotNull() & (F.col("n_words") >= min_words)).groupBy("lang")
+               .agg(*[F.percentile_approx(own[c], 0.5).alias(c) for c in ("chars", "words")]).collect())
+    rest, found = {r["lang"]: r["shares"][-1] for r in references}, {}
+    for r in medians:
+        chars, common = (r[c] + slack * (1 - r[c]) for c in ("chars", "words"))
+        q = rest[r["lang"]]
+        none = math.sqrt((1 - q + math.log2(2 / (1 + q)) + (q * math.log2(2 * q / (1 + q)) if q > 0 else 0)) / 2)
+        if common >= none and r["words"] < 0.9 * none:
+            common = (r["words"] + none) / 2
+        found[r["lang"]] = (chars, common)
+    return found
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
-          min_words: int = MIN_WORDS, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """One row per input row: id, the measured counts, base_failed, distance, kept.
+          min_words: int = MIN_WORDS, slack: float = SLACK) -> DataFrame:
+    """One row per input row: id, the measured counts, base_failed, distance (the mean
+    of both histograms' to the nearest reference), kept.
 
     The base rules fail a text of under 20 words or with over 30 % of its words in
     repeated windows. Null texts count as empty. Rows without a language are
@@ -161,12 +187,21 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     measured = stored(with_measures(docs.select(
         F.col(id_column), F.col(lang).alias("lang"), F.col(text).alias("__text")), "__text")
         .select(id_column, "lang", "measures"), "quality-measures")
-    m = F.col("measures")
-    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
-    far = (m["n_words"] >= min_words) & (F.col("distance") > max_distance)
-    return (measured.withColumn("distance", reference_distance(m, F.col("lang"), fit_references(measured)))
-            .select(id_column, *[m[c].alias(c) for c in (
-                "n_words", "word_chars")], m["rare"]["symbols"].alias("n_symbols"),
-                m["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-                failed.alias("base_failed"), "distance",
-                (~failed & ~F.coalesce(far, F.lit(False))).alias("kept")))
+    references, m = fit_references(measured), F.col("measures")
+    compared = stored(measured.select(
+        id_column, "lang", *[m[c].alias(c) for c in ("n_words", "word_chars")],
+        m["rare"]["symbols"].alias("n_symbols"), *[m[c].alias(c) for c in ("n_dup_lines", "n_repeat_words")],
+        reference_distances(m, F.col("lang"), references).alias("apart")), "quality-distances")
+    limits = fit_limits(compared, references, min_words, slack)
+
+    def usual(d: Column) -> Column:
+        found = F.lit(False)
+        for code, (chars, common) in limits.items():
+            found = found | (d["lang"] == code) & (d["chars"] <= chars) & (d["words"] <= common)
+        return found
+
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    far = (F.col("n_words") >= min_words) & ~F.exists("apart", usual) if limits else F.lit(False)
+    distance = F.array_min(F.transform("apart", lambda d: (d["chars"] + d["words"]) / 2))
+    return compared.select(id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), distance.alias("distance"), (~failed & ~far).alias("kept"))
