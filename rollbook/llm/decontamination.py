@@ -29,6 +29,16 @@ def shingles(text: Column, size: int = 5) -> Column:
                    lambda i: F.array_join(F.slice(w, i, size), " "))))
 
 
+def document_shingles(text: Column, size: int, short: list[int]) -> Column:
+    """A document's shingles, with those of the lengths ``short`` that shorter items have."""
+    def of_length(k: int) -> Column:
+        return let(words(F.lower(text)), lambda w: F.when(F.size(w) < k, F.array().cast("array<string>"))
+                   .otherwise(F.transform(F.sequence(F.lit(1), F.size(w) - (k - 1)),
+                                          lambda i: F.array_join(F.slice(w, i, k), " "))))
+
+    return F.concat(shingles(text, size), *[of_length(k) for k in short])
+
+
 def shingle_hashes(text: Column, size: int = 5) -> Column:
     return F.transform(shingles(text, size), lambda s: F.xxhash64(s))
 
@@ -57,19 +67,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """Pairs (doc_id, item_id, containment) with at least ``threshold`` of the
     item's distinct word shingles in the document.
 
+    An item of fewer than ``size`` words is found wherever its words stand in a row.
     Null and blank texts match nothing. Texts repeated under one id count as one
     document. An empty table on either side gives no rows.
     """
     sketches = stored(item_sketches(items, item_id, item_text, size), "leak-sketches")
+    n_words = F.size(words(F.col(item_text)))
+    short = sorted(r["n"] for r in items.select(n_words.alias("n")).where(
+        (F.col("n") > 0) & (F.col("n") < size)).distinct().collect())
     bodies = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("body"))
-    hashed = bodies.select("doc_id", F.explode(shingle_hashes(F.col("body"), size)).alias("hash"))
+    hashed = bodies.select("doc_id", F.explode(F.transform(
+        document_shingles(F.col("body"), size, short), lambda s: F.xxhash64(s))).alias("hash"))
     candidates = stored(hashed.join(sketches, "hash").select("doc_id", "item_id").distinct(),
                         "leak-candidates")
     wanted = (items.select(F.col(item_id).alias("item_id"),
                            F.array_distinct(shingles(F.col(item_text), size)).alias("wanted"))
               .select("item_id", F.size("wanted").alias("n"), F.explode("wanted").alias("shingle")))
     texts = bodies.join(candidates.select("doc_id").distinct(), "doc_id")
-    have = texts.select("doc_id", F.explode(F.array_distinct(shingles(F.col("body"), size)))
+    have = texts.select("doc_id", F.explode(F.array_distinct(document_shingles(F.col("body"), size, short)))
                         .alias("shingle"))
     shared = (have.join(wanted, "shingle").join(candidates, ["doc_id", "item_id"])
               .groupBy("doc_id", "item_id", "n").agg(F.count_distinct("shingle").alias("shared")))

@@ -87,6 +87,13 @@ def brute_shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    docs = [(1, "so the Blue whale sings at night", ""), (2, "a whale is blue and large", ""), (3, "blue whale", "")]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(
+        [(7, "blue whale"), (8, "night")], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 7), (3, 7), (1, 8)}
+
+
 def test_leaks_match_brute_force(spark):
     rng = random.Random(8)
     words = [f"v{i}" for i in range(3000)]
@@ -104,7 +111,11 @@ def test_leaks_match_brute_force(spark):
     want = {}
     for (d, body, _), (i, text) in itertools.product(docs, items):
         wanted = brute_shingles(text)
-        if wanted and (share := len(wanted & brute_shingles(body)) / len(wanted)) >= 0.8:
+        have, k = brute_shingles(body), len((text or "").split())
+        if k < 5:
+            w = (body or "").lower().split()
+            have |= {tuple(w[i:i + k]) for i in range(len(w) - k + 1)}
+        if wanted and (share := len(wanted & have) / len(wanted)) >= 0.8:
             want[d, i] = round(share, 9)
     assert {(r.doc_id, r.item_id): round(r.containment, 9) for r in got.collect()} == want
     empty = spark.createDataFrame([], "item_id long, text string")
