@@ -6,12 +6,13 @@ the pairs it found.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import (decontamination, language_id, mixing, quality, secrets, sharding, simhash,
+from rollbook.llm import (clustering, decontamination, language_id, mixing, quality, secrets, sharding, simhash,
                           token_files, toxicity, warc)
 from rollbook.llm.common import held_out, read, stored, word_count
 from rollbook.session import new_run_dir
@@ -117,3 +118,26 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
         "score", F.coalesce(F.col("label").cast("double"), "score"))
     return scored.where("score >= 0.5").select(
         "doc_id", "start", F.length("finding").alias("length"), "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of the embedding vectors after five rounds from 40 hashed starts."""
+    points = stored(read(spark, root, "embeddings").select(
+        "vec_id", clustering.integer_vector(F.col("embedding"), dims=64).alias("point"))
+        .where("point is not null"), "cluster-points")
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    centroids = clustering.fit_centroids(points, clustering.first_centroids(points, 40, start), rounds=5)
+    found = stored(clustering.assign_clusters(points, centroids), "clusters")
+    spread = {r["cluster"]: r["d"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("d")).collect()}
+    if not spread:
+        spread, centroids = {0: 0}, [[]]
+
+    def per_cluster(values: list, kind: str) -> F.Column:
+        return F.element_at(F.array(*[F.lit(v).cast(kind) for v in values]), F.col("cluster") + 1)
+
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    return found.select(
+        "vec_id", "cluster", "distance",
+        per_cluster([spread.get(i, 0) for i in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        per_cluster(digests, "string").alias("centroid_sha256"))
