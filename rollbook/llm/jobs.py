@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import (clustering, decontamination, language_id, mixing, quality, secrets, sharding, simhash,
-                          token_files, toxicity, warc)
+from rollbook.llm import (clustering, decontamination, language_id, mixing, multi_index, quality, secrets,
+                          sharding, simhash, token_files, toxicity, warc)
 from rollbook.llm.common import held_out, read, stored, word_count
 from rollbook.session import new_run_dir
 
@@ -141,3 +141,8 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
         per_cluster([spread.get(i, 0) for i in range(len(centroids))], "long").alias("cluster_inertia"),
         F.lit(sum(spread.values())).cast("long").alias("inertia"),
         per_cluster(digests, "string").alias("centroid_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return multi_index.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -6,7 +6,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from rollbook.llm import clustering, jobs
+from rollbook.llm import clustering, jobs, multi_index
+from tests import compare
 
 
 def write_vectors(spark, folder, rows):
@@ -73,3 +74,63 @@ def test_empty_clusters_keep_their_centroid(spark):
     assert tuple(tied.first()) == (1, 0, 9)
     huge = spark.range(1).select(F.array(F.lit(2.0**19), F.lit(0.0)).alias("v"))
     assert huge.select(clustering.integer_vector(F.col("v"), 2)).first()[0] is None
+
+
+def brute_neighbours(rows, dims, n):
+    """{query: [(vec_id, score)]} over usable rows, equal products by id."""
+    usable = {(i, tuple(v)) for i, v, _ in rows if v and len(v) == dims and any(v)
+              and all(x is not None and math.isfinite(x) for x in v)}
+    found = {}
+    for q, v in usable:
+        if q % 20 == 0:
+            near = found.setdefault(q, {})
+            for i, w in usable:
+                if i != q:
+                    near[i] = max(near.get(i, -math.inf), float((np.array(v) * np.array(w)).sum()))
+    return {q: sorted(near.items(), key=lambda p: (-p[1], p[0]))[:n] for q, near in found.items()}
+
+
+def test_neighbours_are_ranked_like_brute_force(spark):
+    rows = odd_vectors(6, 900) + [(9100, [0.0] * 6, None), (9120, [1.0] * 7, None), (40, [3.0] * 6, "again")]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank string").repartition(4)
+    want = brute_neighbours(rows, 6, 20)
+    everything = multi_index.nearest_neighbours(df, F.col("vec_id") % 20 == 0, dims=6, recall=1.0).collect()
+    got = {}
+    for r in sorted(everything, key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        assert r.rank == len(got[r.query_id])
+    assert set(got) == set(want)
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.97 * sum(map(len, want.values()))
+    for q, found in got.items():
+        exact = dict(brute_neighbours([r for r in rows if r[0] == q or r[0] in dict(found)], 6, 20)[q])
+        assert found == sorted(exact.items(), key=lambda p: (-p[1], p[0]))
+
+
+def test_neighbours_of_few_vectors(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "SHELF", 3)
+    monkeypatch.setattr(multi_index, "GROUP", 2)
+    rows = [(i, [float(i % 4), 1.0], "x") for i in range(0, 200, 10)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string")
+    got = multi_index.nearest_neighbours(df, F.col("vec_id") % 20 == 0, neighbours=30, dims=2, recall=1.0).collect()
+    want = brute_neighbours(rows, 2, 30)
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {
+        (q, n, i, s) for q, near in want.items() for n, (i, s) in enumerate(near, 1)}
+    assert multi_index.nearest_neighbours(df.limit(0), F.lit(True), dims=2).count() == 0
+
+
+def test_recall_on_the_given_vectors(spark):
+    root = compare.data_root("sf0.1")
+    rows = [(r.vec_id, r.embedding, None) for r in jobs.read(spark, root, "embeddings").collect()]
+    want = brute_neighbours(rows, 64, 20)
+    got = jobs.vector_neighbours(spark, root).collect()
+    hits = sum(r.vec_id in dict(want[r.query_id]) for r in got)
+    assert len(got) == sum(map(len, want.values())) and hits >= 0.9 * len(got)
+
+
+def test_cells_come_in_order_of_summed_distance():
+    rng = np.random.default_rng(5)
+    first, second = rng.random(7), rng.random(5)
+    cells = list(multi_index.cells_by_distance(first, second))
+    sums = [first[c // 5] + second[c % 5] for c in cells]
+    assert sorted(cells) == list(range(35)) and sums == sorted(sums)
