@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import rules
 from rollbook.plans import analytics as AN
 from rollbook.plans import checks as CK
+from rollbook.plans import class_lines as CL
 from rollbook.plans import classes as C
 from rollbook.plans import enrolments as E
 from rollbook.plans import full_export as FE
@@ -24,9 +25,11 @@ from rollbook.plans import identity as ID
 from rollbook.plans import repair as RP
 from rollbook.plans import revisions as RV
 from rollbook.plans import settings as ST
+from rollbook.plans import subjects as SB
 from rollbook.schemas import SY
 from rollbook.session import new_run_dir
 from rollbook.sources import archive as A
+from rollbook.streaming import deadlines as DL
 from rollbook.streaming import landing as L
 
 KEY = ["school_number", "year", "semester"]
@@ -290,6 +293,26 @@ def subject_enrolment_trend(spark: SparkSession, root: str) -> DataFrame:
     return AN.subject_enrolment_trend(_enrolments(spark, root))
 
 
+def class_lines(spark: SparkSession, root: str) -> DataFrame:
+    return CL.class_lines(E.enrolment_rows(_docs(spark, root)))
+
+
+def class_successors(spark: SparkSession, root: str) -> DataFrame:
+    return AN.class_successors(E.enrolment_rows(_docs(spark, root)))
+
+
+def repeat_enrolments(spark: SparkSession, root: str) -> DataFrame:
+    return AN.repeat_enrolments(E.enrolment_rows(_docs(spark, root)))
+
+
+def subject_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return SB.subject_bundles(E.enrolment_rows(_docs(spark, root)))
+
+
+def similar_schools(spark: SparkSession, root: str) -> DataFrame:
+    return SB.similar_schools(E.enrolment_rows(_docs(spark, root)))
+
+
 def student_credit_totals(spark: SparkSession, root: str) -> DataFrame:
     return AN.student_credit_totals(E.enrolment_rows(_docs(spark, root), "both"))
 
@@ -342,6 +365,14 @@ def enrolment_history(spark: SparkSession, root: str) -> DataFrame:
     return RV.enrolment_history(_archive(spark, root))
 
 
+def peak_class_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return RV.peak_class_sizes(_archive(spark, root))
+
+
+def subject_retention(spark: SparkSession, root: str) -> DataFrame:
+    return RV.subject_retention(_archive(spark, root))
+
+
 def duplicate_uploads(spark: SparkSession, root: str) -> DataFrame:
     return RV.duplicate_uploads(_archive(spark, root))
 
@@ -370,6 +401,11 @@ def run_settings_current(spark: SparkSession, root: str) -> DataFrame:
     return ST.run_settings_current(A.read_table(spark, root, "school_runs"))
 
 
+def settings_at_upload(spark: SparkSession, root: str) -> DataFrame:
+    return ST.settings_at_upload(A.eligible_uploads(_archive(spark, root)),
+                                 A.read_table(spark, root, "school_runs"))
+
+
 # --- import files ------------------------------------------------------------------
 
 def full_export(spark: SparkSession, root: str) -> DataFrame:
@@ -417,6 +453,11 @@ def streaming_conflict_alerts(spark: SparkSession, root: str) -> DataFrame:
     return L.streaming_conflict_alerts(spark, root, new_run_dir(spark, "conflict-alerts"))
 
 
+def missing_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing table; return the school semesters that missed their deadline."""
+    return DL.missing_delivery_alerts(spark, root, new_run_dir(spark, "missing-deliveries"))
+
+
 def document_upsert(spark: SparkSession, root: str) -> DataFrame:
     return L.document_upsert(spark, root, new_run_dir(spark, "document-upsert"))
 

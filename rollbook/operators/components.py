@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.session import new_run_dir
+from rollbook.session import stored
 
 
 def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
@@ -28,12 +28,6 @@ def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
     return neighbours.join(smallest, "u")
 
 
-def _written(rows: DataFrame) -> DataFrame:
-    path = new_run_dir(rows.sparkSession, "components") + "/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _settled(edges: DataFrame) -> bool:
     """Whether every node (a) has one neighbour (b), which has none itself."""
     ends = edges.select(F.explode(F.array(
@@ -46,15 +40,15 @@ def _settled(edges: DataFrame) -> bool:
 def star_edges(edges: DataFrame) -> DataFrame:
     """Rewire undirected ``edges`` (a, b) into (a, b) with b the smallest node
     of a's component; smallest nodes themselves have no row."""
-    edges = _written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                     .where("a != b").distinct())
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a != b").distinct(), "components")
     while not _settled(edges):
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         large = _move_to_smallest(both).where("v > u")
         down = large.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
         moved = _move_to_smallest(down)
-        edges = _written(moved.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
-                         .where("a != b").distinct())
+        edges = stored(moved.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
+                       .where("a != b").distinct(), "components")
     return edges
 
 
@@ -65,7 +59,7 @@ def connected_components(memberships: DataFrame, node: str, key: str) -> DataFra
     columns of any orderable type (structs included). Nodes without keys are
     not in the input and so not in the output. Returns (node, component).
     """
-    members = _written(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
+    members = stored(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct(), "components")
     first = members.groupBy("k").agg(F.min("n").alias("b"))
     stars = star_edges(members.join(first, "k")
                        .select(F.col("n").alias("a"), "b").distinct())

@@ -235,3 +235,46 @@ def enrolment_forecast(enrolments: DataFrame, min_years: int = 2) -> DataFrame:
             .select("school_number", "stage", "sace_code", "forecast_year", "n_years",
                     "last_students",
                     F.greatest(F.round(estimate), F.lit(0)).cast("long").alias("forecast")))
+
+
+def class_successors(rows: DataFrame) -> DataFrame:
+    """Which semester 2 class continues each semester 1 class of a subject.
+
+    Pairs that share most students go first, then by code; a class is in one pair at
+    most. Any pair left out has a class that stands in a better pair. One school's
+    pairs of one subject are matched together: they are few, whatever its size.
+    """
+    subject = ["school_number", "year", "stage", "sace_code"]
+    taken = (rows.where("stage is not null and student_code is not null")
+             .select(*subject, "semester", "student_code", "class_code").distinct())
+    first, second = (taken.where(F.col("semester") == n).select(*subject, "student_code", F.col("class_code").alias(c))
+                     for n, c in ((1, "school_class_code"), (2, "successor_code")))
+    shared = (first.join(second, [*subject, "student_code"])
+              .groupBy(*subject, "school_class_code", "successor_code").agg(F.count(F.lit(1)).alias("shared_students")))
+    pair = F.struct((-F.col("shared_students")).alias("less"), "school_class_code", "successor_code")
+    ranked = shared.groupBy(*subject).agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+
+    def add_free(chosen: F.Column, new: F.Column) -> F.Column:
+        used = F.exists(chosen, lambda old: (old["school_class_code"] == new["school_class_code"])
+                        | (old["successor_code"] == new["successor_code"]))
+        return F.when(used, chosen).otherwise(F.concat(chosen, F.array(new)))
+
+    return (ranked.select(*subject, F.explode(F.aggregate("pairs", F.slice("pairs", 1, 0), add_free)).alias("p"))
+            .select(*subject, "p.school_class_code", "p.successor_code", (-F.col("p.less")).alias("shared_students")))
+
+
+def repeat_enrolments(rows: DataFrame) -> DataFrame:
+    """Enrolments in a subject that the student took at the same stage in an earlier
+    year, at any school. Students are told by their registration number."""
+    subject = ["registration_number", "stage", "sace_code"]
+    taken = (rows.withColumn("registration_number", F.btrim("bos_code", F.lit(" \t\n\x0b\f\r")))
+             .where((F.col("registration_number") != "") & F.col("stage").isin(1, 2))
+             .select(*subject, "school_number", "year").distinct())
+    years = Window.partitionBy(*subject).orderBy("year")
+    here = Window.partitionBy(*subject, "school_number")
+    return (taken.withColumn("n_earlier_years", (F.dense_rank().over(years) - 1).cast("long"))
+            .withColumn("last_year", F.max("year").over(years.rangeBetween(Window.unboundedPreceding, -1)))
+            .withColumn("same_school", F.min("year").over(here) < F.col("year"))
+            .where("n_earlier_years > 0")
+            .select("registration_number", "school_number", "year", "stage", "sace_code", "last_year",
+                    "n_earlier_years", "same_school"))

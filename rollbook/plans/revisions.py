@@ -19,6 +19,8 @@ KEY = ["school_number", "year", "semester"]
 
 _VERSION_ORDER = ["uploaded_at", "doc_id"]
 
+MICROS_A_DAY = 86_400_000_000
+
 
 def content_fingerprint() -> F.Column:
     """SHA-256 of the four arrays as JSON. Null arrays and null fields are
@@ -91,30 +93,82 @@ def revision_changes(archive_df: DataFrame) -> DataFrame:
                     (F.col("fingerprint") == F.col("previous_fingerprint")).alias("identical")))
 
 
+def _numbered_uploads(archive_df: DataFrame) -> DataFrame:
+    """Uploads with their version number, the time they were replaced, and the time
+    of the school semester's last upload."""
+    order = Window.partitionBy(*KEY).orderBy(*_VERSION_ORDER)
+    return archive.eligible_uploads(archive_df).select(
+        "doc_id", "uploaded_at", F.row_number().over(order).alias("version"),
+        F.lead("uploaded_at").over(order).alias("replaced_at"),
+        F.max("uploaded_at").over(Window.partitionBy(*KEY)).alias("last_upload_at"))
+
+
+def _runs(held: DataFrame, uploads: DataFrame, what: list[str]) -> DataFrame:
+    """One row per longest run of consecutive uploads that hold the same ``what``.
+
+    The version numbers at which it occurs, less their rank, are equal within a run.
+    A window holds the uploads of one ``what`` of one school semester only.
+    """
+    rank = F.row_number().over(Window.partitionBy(*KEY, *what).orderBy("version"))
+    return (held.select(*KEY, "doc_id", *what).distinct().join(uploads, "doc_id")
+            .withColumn("run", F.col("version") - rank).groupBy(*KEY, *what, "run")
+            .agg(F.min(F.struct("version", "doc_id", "uploaded_at")).alias("first"),
+                 F.max(F.struct("version", "replaced_at", "last_upload_at")).alias("last"),
+                 F.count(F.lit(1)).alias("n_uploads")))
+
+
 def enrolment_history(archive_df: DataFrame) -> DataFrame:
     """From when to when each student was in each class, over all uploads.
 
-    Uploads of a school semester are numbered in version order. The numbers at
-    which a (student, class) pair occurs, less their rank, are equal within a run
-    of consecutive uploads. A window holds one pair's uploads only. ``valid_to``
-    is when the first upload without the pair arrived, null for current pairs.
+    ``valid_to`` is when the first upload without the pair arrived, null for current
+    pairs.
     """
-    order = Window.partitionBy(*KEY).orderBy(*_VERSION_ORDER)
-    uploads = archive.eligible_uploads(archive_df).select(
-        "doc_id", "uploaded_at", F.row_number().over(order).alias("version"),
-        F.lead("uploaded_at").over(order).alias("replaced_at"))
-    pair = [*KEY, "student_code", "school_class_code"]
-    held = (E.enrolment_rows(_upload_docs(archive_df))
-            .select(*KEY, "doc_id", "student_code", F.col("class_code").alias("school_class_code"))
-            .distinct().join(uploads, "doc_id"))
-    rank = F.row_number().over(Window.partitionBy(*pair).orderBy("version"))
-    runs = held.withColumn("run", F.col("version") - rank).groupBy(*pair, "run").agg(
-        F.min(F.struct("version", "doc_id", "uploaded_at")).alias("first"),
-        F.max(F.struct("version", "replaced_at")).alias("last"),
-        F.count(F.lit(1)).alias("n_uploads"))
-    return runs.select(*pair, F.col("first.doc_id").alias("first_doc_id"),
-                       F.col("first.uploaded_at").alias("valid_from"),
-                       F.col("last.replaced_at").alias("valid_to"), "n_uploads")
+    pair = ["student_code", "school_class_code"]
+    rows = E.enrolment_rows(_upload_docs(archive_df)).withColumnRenamed("class_code", "school_class_code")
+    return _runs(rows, _numbered_uploads(archive_df), pair).select(
+        *KEY, *pair, F.col("first.doc_id").alias("first_doc_id"), F.col("first.uploaded_at").alias("valid_from"),
+        F.col("last.replaced_at").alias("valid_to"), "n_uploads")
+
+
+def peak_class_sizes(archive_df: DataFrame) -> DataFrame:
+    """The most students each class had in any upload, since when, and how many the
+    current document still has.
+
+    Sizes are counted per upload, so students who followed each other don't add up.
+    Students without a code count as one.
+    """
+    current = archive.current_documents(archive_df).select("doc_id", F.lit(True).alias("is_current"))
+    sizes = (E.enrolment_rows(_upload_docs(archive_df))
+             .select(*KEY, "doc_id", F.col("class_code").alias("school_class_code"), "student_code").distinct()
+             .groupBy(*KEY, "doc_id", "school_class_code").agg(F.count(F.lit(1)).alias("n")))
+    uploads = _numbered_uploads(archive_df).join(current, "doc_id", "left")
+    return (sizes.join(uploads, "doc_id").groupBy(*KEY, "school_class_code")
+            .agg(F.max("n").alias("peak_students"),
+                 F.max_by("uploaded_at", F.struct("n", -F.col("version"))).alias("peak_at"),
+                 F.max(F.when(F.col("is_current"), F.col("n")).otherwise(0)).alias("last_students")))
+
+
+def subject_retention(archive_df: DataFrame) -> DataFrame:
+    """Share of a subject's students who still take it a number of days after they
+    first appear in it (Kaplan-Meier).
+
+    A change of class within the subject ends nothing. Students who still take it
+    when their school semester's last upload arrives are counted as at risk until
+    then, not as leavers. Whoever returns starts anew.
+    """
+    subject = ["stage", "sace_code"]
+    rows = E.enrolment_rows(_upload_docs(archive_df)).where("student_code is not null and stage is not null")
+    lasted = F.unix_micros(F.coalesce("last.replaced_at", "last.last_upload_at")) - F.unix_micros("first.uploaded_at")
+    ended = F.col("last.replaced_at").isNotNull()
+    days = (_runs(rows, _numbered_uploads(archive_df), ["student_code", *subject])
+            .groupBy(*subject, F.floor(lasted / MICROS_A_DAY).cast("int").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(ended, 1)).alias("leavers")))
+    # One row per subject and day is left, whatever the number of students.
+    at_risk = F.sum("n").over(Window.partitionBy(*subject).orderBy(F.desc("day")))
+    so_far = Window.partitionBy(*subject).orderBy("day")
+    return (days.withColumn("at_risk", at_risk)
+            .withColumn("retained", F.product(1 - F.col("leavers") / F.col("at_risk")).over(so_far))
+            .where("leavers > 0").select(*subject, "day", "at_risk", "leavers", "retained"))
 
 
 def late_corrections(archive_df: DataFrame) -> DataFrame:

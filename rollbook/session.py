@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: UTC timestamps, adaptive execution (runtime
 # broadcast conversion behind a size check, skew-join splitting, partition
@@ -82,3 +82,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), purpose, f"run-{uuid.uuid4().hex}")
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once under the shared root and read back, so that later steps
+    don't repeat their work and Spark knows their size."""
+    path = os.path.join(new_run_dir(rows.sparkSession, purpose), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

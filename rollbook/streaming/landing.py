@@ -63,7 +63,7 @@ def utc_date(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -117,7 +117,7 @@ def ingest(spark: SparkSession, root: str, state: str) -> dict[str, str]:
         tables.write_batch(fresh.select("landing_id", "landed_at"), paths["deliveries"], batch_id)
         fresh.unpersist()
 
-    _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
+    run_batches(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
     return paths
 
 
@@ -172,7 +172,7 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
         tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()
 
-    _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
+    run_batches(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
     return (tables.read_log(spark, counts_log)
             .groupBy("school_number", "day")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ("files", "bytes", "late")]))
@@ -241,7 +241,7 @@ def streaming_conflict_alerts(spark: SparkSession, root: str, state: str) -> Dat
         newer.unpersist()
         fresh.unpersist()
 
-    _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
+    run_batches(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
     rows = tables.read_log(spark, paths["alerts"])
     touches = tables.read_log(spark, paths["touches"])
     return tables.latest_rows(rows, touches, KEY).drop("batch_id")
@@ -344,7 +344,7 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
         tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()
 
-    _run(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
+    run_batches(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
 
     touches = tables.read_log(spark, touches_log)
     refreshed = touches.where(F.col("batch_id") >= 0).select(*SY).distinct()
