@@ -20,11 +20,10 @@ def as_of_join(events: DataFrame, states: DataFrame, scope: Sequence[str], event
     Both tables meet in one shuffle on the scope and are read once in order of time,
     where a join on an inequality would pair every event with every earlier state.
     """
-    known = F.greatest(*[F.col(c).isNull() for c in scope])
     both = (events.select(*scope, F.struct("*").alias("event"), F.lit(None).cast(
                 states.select(F.struct("*")).schema[0].dataType).alias("state"),
                 F.col(event_time).alias("at"), F.lit(1).alias("after"))
-            .unionByName(states.where(~known).select(
+            .unionByName(states.dropna(subset=list(scope)).select(
                 *scope, F.lit(None).cast(events.select(F.struct("*")).schema[0].dataType).alias("event"),
                 F.struct("*").alias("state"), F.col(state_time).alias("at"), F.lit(0).alias("after"))))
     scoped = Window.partitionBy(*scope)

@@ -548,6 +548,56 @@ GROUP BY t.school_number, t.year, t.semester, t.teacher_code
 """
 
 
+# The same for every eligible upload, not the current documents alone.
+_UPLOAD_ENROLMENTS = _ENROLMENTS.replace("FROM cur c JOIN timetable_docs", "FROM eligible c JOIN timetable_docs")
+
+SETTINGS_AT_UPLOAD_SQL = _DOCS + r"""
+, entries AS (
+  SELECT school_number, year, updated_at, coalesce(lower(trim(cohort)), 'ms') AS cohort, encoding FROM school_runs
+), in_force AS (
+  SELECT u.doc_id, e.*, row_number() OVER (PARTITION BY u.doc_id
+           ORDER BY e.updated_at DESC, e.cohort, e.encoding NULLS LAST) AS rn
+  FROM eligible u JOIN entries e ON e.school_number = u.school_number AND e.year = u.year
+   AND e.updated_at <= u.uploaded_at
+)
+SELECT u.doc_id, u.school_number, u.year, u.semester, u.uploaded_at, f.updated_at AS settings_since,
+       f.cohort, f.encoding,
+       EXISTS (SELECT 1 FROM entries e WHERE e.school_number = u.school_number AND e.year = u.year
+               AND e.updated_at > u.uploaded_at) AS changed_later
+FROM eligible u LEFT JOIN in_force f ON f.doc_id = u.doc_id AND f.rn = 1
+"""
+
+PEAK_CLASS_SIZES_SQL = _UPLOAD_ENROLMENTS + r"""
+, sizes AS (
+  SELECT doc_id, class_code, count(*) AS n
+  FROM (SELECT DISTINCT doc_id, class_code, student_code FROM enrolments) GROUP BY doc_id, class_code
+), by_upload AS (
+  SELECT r.school_number, r.year, r.semester, s.class_code, s.n, r.uploaded_at, r.rn,
+         row_number() OVER (PARTITION BY r.school_number, r.year, r.semester, s.class_code
+                            ORDER BY s.n DESC, r.uploaded_at, r.doc_id) AS place
+  FROM sizes s JOIN ranked r ON r.doc_id = s.doc_id
+)
+SELECT school_number, year, semester, class_code AS school_class_code, max(n) AS peak_students,
+       max(CASE WHEN place = 1 THEN uploaded_at END) AS peak_at,
+       max(CASE WHEN rn = 1 THEN n ELSE 0 END) AS last_students
+FROM by_upload GROUP BY school_number, year, semester, class_code
+"""
+
+REPEAT_ENROLMENTS_SQL = _ENROLMENTS + r"""
+, taken AS (
+  SELECT DISTINCT trim(bos_code, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS registration_number,
+         school_number, year, stage, sace_code
+  FROM enrolments WHERE stage IN (1, 2)
+)
+SELECT t.registration_number, t.school_number, t.year, t.stage, t.sace_code, max(e.year) AS last_year,
+       count(DISTINCT e.year) AS n_earlier_years, bool_or(e.school_number = t.school_number) AS same_school
+FROM taken t JOIN taken e ON e.registration_number = t.registration_number AND e.stage = t.stage
+ AND e.sace_code = t.sace_code AND e.year < t.year
+WHERE t.registration_number != ''
+GROUP BY t.registration_number, t.school_number, t.year, t.stage, t.sace_code
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL for the jobs that have one."""
     return {
@@ -586,4 +636,7 @@ def reference_queries() -> dict[str, str]:
         "missing_registration_numbers": MISSING_REGISTRATION_NUMBERS_SQL,
         "class_number_fanout": CLASS_NUMBER_FANOUT_SQL,
         "teacher_load": TEACHER_LOAD_SQL,
+        "settings_at_upload": SETTINGS_AT_UPLOAD_SQL,
+        "peak_class_sizes": PEAK_CLASS_SIZES_SQL,
+        "repeat_enrolments": REPEAT_ENROLMENTS_SQL,
     }
