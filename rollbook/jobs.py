@@ -27,7 +27,7 @@ from rollbook.plans import revisions as RV
 from rollbook.plans import settings as ST
 from rollbook.plans import subjects as SB
 from rollbook.schemas import SY
-from rollbook.session import new_run_dir
+from rollbook.session import new_run_dir, stored
 from rollbook.sources import archive as A
 from rollbook.streaming import deadlines as DL
 from rollbook.streaming import landing as L
@@ -148,8 +148,7 @@ def join_lessons_teachers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_classes(spark: SparkSession, root: str) -> DataFrame:
-    docs = _docs(spark, root)
-    return E.number_classes(docs, "ms").unionByName(E.number_classes(docs, "swd"))
+    return E.number_classes(_docs(spark, root))
 
 
 def enrolment_export(spark: SparkSession, root: str) -> DataFrame:
@@ -163,10 +162,9 @@ def enrolment_results_due(spark: SparkSession, root: str) -> DataFrame:
 def import_preflight(spark: SparkSession, root: str) -> DataFrame:
     """Problems in the import files, listed before they are uploaded."""
     docs = _docs(spark, root)
-    enrolments = E.enrolment_export(docs)
-    classes = C.class_export(docs, enrolments)
-    return CK.import_preflight(classes, enrolments,
-                               C.teacher_export(docs, C.semester_class_rows(docs)))
+    enrolments = stored(E.enrolment_export(docs), "enrolments")
+    classes = stored(C.class_export(docs, enrolments), "classes")
+    return CK.import_preflight(classes, enrolments, C.teacher_export(docs, classes))
 
 
 def unrouted_enrolments(spark: SparkSession, root: str) -> DataFrame:
@@ -229,9 +227,11 @@ def semi_join_active_teachers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def swd_cohort_export(spark: SparkSession, root: str) -> DataFrame:
-    """Enrolment and class rows of the disability-unit cohort, in one table."""
+    """Enrolment and class rows of the disability-unit cohort, in one table.
+
+    The enrolments are written once; both kinds of rows are derived from them."""
     docs = _docs(spark, root)
-    numbered = E.numbered_enrolments(docs, "swd")
+    numbered = stored(E.numbered_enrolments(docs, "swd"), "swd-enrolments")
     enrol = E.enrolment_layout(numbered)
     classes = C.class_export(docs, enrol, "swd")
     columns = ["kind", "school_number", "year", "semester", "student_code", "teacher_code",
@@ -319,8 +319,9 @@ def student_credit_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def school_year_summary(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
-    enrol = E.enrolment_export(docs)
-    classes = C.class_export(docs, enrol)
+    enrol = stored(E.enrolment_export(docs).select(*SY, "school_class_code", "class_number", "semester"),
+                   "enrolments")
+    classes = stored(C.class_export(docs, enrol), "classes")
     teachers = C.teacher_export(docs, classes)
     return AN.school_year_summary(docs.select(*SY, "semester"), enrol, classes, teachers,
                                   C.teacher_roster(docs), A.flatten_students(docs))

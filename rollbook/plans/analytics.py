@@ -168,16 +168,13 @@ HLL_LG_K = 14
 
 
 def approx_distinct_students(enrolments: DataFrame) -> DataFrame:
-    """Estimated distinct students per year and stage, from HLL sketches built
-    per school and merged, so no exact distinct set is ever assembled."""
+    """Estimated distinct students per year and stage. Each task builds one HLL sketch
+    per year and stage, and these are merged: no exact distinct set is assembled."""
     student = F.concat_ws("/", F.col("school_number").cast("string"), "student_code")
-    per_school = (enrolments.where(F.col("stage").isNotNull() & F.col("student_code").isNotNull())
-                  .groupBy("year", "stage", "school_number")
-                  .agg(F.hll_sketch_agg(student, HLL_LG_K).alias("sketch")))
-    return (per_school.groupBy("year", "stage")
-            .agg(F.hll_union_agg("sketch").alias("sketch"))
-            .select("year", "stage",
-                    F.hll_sketch_estimate("sketch").cast("long").alias("students_estimate")))
+    return (enrolments.where(F.col("stage").isNotNull() & F.col("student_code").isNotNull())
+            .groupBy("year", "stage")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(student, HLL_LG_K)).cast("long")
+                 .alias("students_estimate")))
 
 
 def approx_class_size_quantiles(sizes: DataFrame, accuracy: int = 10000) -> DataFrame:

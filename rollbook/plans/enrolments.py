@@ -88,8 +88,8 @@ def scheduled_classes(docs: DataFrame, cohort: str) -> DataFrame:
 
 def _group_columns(bos: str = "bos_class_code") -> list:
     stage = rules.stage_number(bos)
-    return [stage.alias("stage"), rules.sace_code(bos).alias("sace_code"),
-            rules.credits(bos).alias("credits"),
+    return [rules.cohort(bos).alias("cohort"), stage.alias("stage"),
+            rules.sace_code(bos).alias("sace_code"), rules.credits(bos).alias("credits"),
             # A null stage is its own numbering group; -1 is never a real stage.
             F.coalesce(stage, F.lit(-1)).alias("stage_key")]
 
@@ -98,7 +98,7 @@ def enrolment_rows(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     """Distinct enrolment combinations before numbering.
 
     Columns: DOC, student_code, bos_code, class_code, class_name_id,
-    bos_class_code, the derived stage, sace_code, credits, stage_key, and
+    bos_class_code, the derived cohort, stage, sace_code, credits, stage_key, and
     ``position``: where the combination first occurs in the document (student,
     lesson, class element). The distinct runs on the join's own partitioning.
     """
@@ -113,7 +113,7 @@ def enrolment_rows(docs: DataFrame, cohort: str = "ms") -> DataFrame:
 
 
 def class_numbers(docs: DataFrame, cohort: str = "ms") -> DataFrame:
-    """Class numbers per (document, stage, subject, credits, class code):
+    """Class numbers per (document, cohort, stage, subject, credits, class code):
     1, 2, 3... by first appearance in enrolment order; 0 for a null stage.
 
     Enrolment order is (student, lesson, class element). A lesson names one
@@ -122,15 +122,16 @@ def class_numbers(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     (one row per code leaves each task), and only the per-code rows meet in
     the ranking window. No group of enrolment rows is ever held by one task.
     """
+    group = [*DOC, "cohort", *NUMBER_GROUP]
     first_class = (scheduled_classes(docs, cohort)
                    .select(*DOC, "class_code", "class_pos", *_group_columns())
-                   .groupBy(*DOC, *NUMBER_GROUP, "class_code")
+                   .groupBy(*group, "class_code")
                    .agg(F.min("class_pos").alias("first_class")))
     first_lesson = (archive.lessons(docs)
                     .groupBy(*DOC, "class_code")
                     .agg(F.min(F.struct("student_pos", "lesson_pos")).alias("first_lesson")))
     codes = first_class.join(first_lesson, [*DOC, "class_code"])
-    w = Window.partitionBy(*DOC, *NUMBER_GROUP).orderBy("first_lesson", "first_class")
+    w = Window.partitionBy(*group).orderBy("first_lesson", "first_class")
     return (codes.withColumn("class_number", F.when(F.col("stage_key") == -1, F.lit(0))
                              .otherwise(F.dense_rank().over(w)))
             .drop("first_lesson", "first_class"))
@@ -177,11 +178,11 @@ def enrolment_export(docs: DataFrame, cohort: str = "ms") -> DataFrame:
     return enrolment_layout(numbered_enrolments(docs, cohort))
 
 
-def number_classes(docs: DataFrame, cohort: str = "ms") -> DataFrame:
-    """The class-number table itself, one row per numbered class code."""
+def number_classes(docs: DataFrame, cohort: str = "both") -> DataFrame:
+    """The class-number table itself, one row per numbered class code. Both cohorts
+    are numbered in one pass, each on its own."""
     return (class_numbers(docs, cohort)
-            .select("school_number", "year", "semester",
-                    F.lit(cohort).alias("cohort"),
+            .select("school_number", "year", "semester", "cohort",
                     F.when(F.col("stage_key") >= 0, F.col("stage_key")).alias("stage"),
                     "sace_code", "credits",
                     F.col("class_code").alias("school_class_code"),

@@ -70,19 +70,20 @@ def _upload_docs(archive_df: DataFrame) -> DataFrame:
 
 
 def revision_changes(archive_df: DataFrame) -> DataFrame:
-    """Enrolment pairs added and removed by each upload after the first."""
-    uploads = _upload_docs(archive_df)
-    rows = E.enrolment_rows(uploads).select(
-        "doc_id", "student_code", F.col("class_code").alias("school_class_code")).distinct()
+    """Enrolment pairs added and removed by each upload after the first.
+
+    Every upload's pairs are built once and count +1 for the upload itself and -1 for
+    the one that replaced it, so equal pairs cancel out.
+    """
     v = versions(archive_df).where(F.col("previous_doc_id").isNotNull())
-    cur = rows.join(v.select("doc_id", "previous_doc_id"), "doc_id")
-    prev = rows.withColumnRenamed("doc_id", "previous_doc_id") \
-        .join(v.select("doc_id", "previous_doc_id"), "previous_doc_id")
-    pair = ["doc_id", "previous_doc_id", "student_code", "school_class_code"]
+    counts_for = v.select(F.col("doc_id").alias("for_doc_id"), F.inline(F.array(
+        F.struct("doc_id", F.lit(1).alias("side")),
+        F.struct(F.col("previous_doc_id").alias("doc_id"), F.lit(-1).alias("side")))))
     # Grouping treats null codes as equal, which a join would not.
-    both = cur.select(*pair, F.lit(1).alias("side")).union(
-        prev.select(*pair, F.lit(-1).alias("side"))).groupBy(*pair).agg(F.sum("side").alias("side"))
-    counts = both.groupBy("doc_id").agg(
+    changes = (E.enrolment_rows(_upload_docs(archive_df)).select("doc_id", "student_code", "class_code").distinct()
+               .join(counts_for, "doc_id").groupBy("for_doc_id", "student_code", "class_code")
+               .agg(F.sum("side").alias("side")))
+    counts = changes.groupBy(F.col("for_doc_id").alias("doc_id")).agg(
         F.count(F.when(F.col("side") > 0, 1)).alias("added"),
         F.count(F.when(F.col("side") < 0, 1)).alias("removed"))
     zero = F.lit(0).cast("long")
@@ -191,21 +192,20 @@ def late_corrections(archive_df: DataFrame) -> DataFrame:
 
 
 def class_number_changes_after_revision(archive_df: DataFrame) -> DataFrame:
-    """Class numbers that differ between an upload and the previous one."""
-    uploads = _upload_docs(archive_df)
-    numbers = E.class_numbers(uploads).select(
-        "doc_id", "stage_key", "sace_code", "credits", "class_code", "class_number")
-    v = versions(archive_df).where(F.col("previous_doc_id").isNotNull()) \
-        .select("doc_id", "previous_doc_id")
-    group = ["stage_key", "sace_code", "credits", "class_code"]
-    new = numbers.join(v, "doc_id")
-    old = numbers.select(F.col("doc_id").alias("previous_doc_id"), *group,
-                         F.col("class_number").alias("previous_number"))
-    return (new.join(old, ["previous_doc_id", *group])
-            .where(F.col("class_number") != F.col("previous_number"))
+    """Class numbers that differ between an upload and the one before it.
+
+    A window holds one class code's numbers over a school semester's uploads; only
+    neighbouring uploads are compared.
+    """
+    code = [*KEY, "stage_key", "sace_code", "credits", "class_code"]
+    numbers = (E.class_numbers(_upload_docs(archive_df)).select("doc_id", *code, "class_number")
+               .join(_numbered_uploads(archive_df).select("doc_id", "version"), "doc_id"))
+    before = F.lag(F.struct("version", "class_number")).over(Window.partitionBy(*code).orderBy("version"))
+    return (numbers.withColumn("before", before)
+            .where("before.version = version - 1 and before.class_number != class_number")
             .select("doc_id",
                     F.when(F.col("stage_key") >= 0, F.col("stage_key")).cast("int").alias("stage"),
                     "sace_code", "credits",
                     F.col("class_code").alias("school_class_code"),
-                    F.col("previous_number").cast("int").alias("previous_number"),
+                    F.col("before.class_number").cast("int").alias("previous_number"),
                     F.col("class_number").cast("int").alias("new_number")))
