@@ -18,6 +18,11 @@ def _trimmed(c: str) -> F.Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _folded(c: str) -> F.Column:
+    """Trimmed text without case; by way of upper case, so that ß equals SS."""
+    return F.lower(F.upper(_trimmed(c)))
+
+
 def registration_clusters(docs: DataFrame) -> DataFrame:
     """Student records (school, code) linked through shared registration
     numbers, directly or in chains; components of two or more records."""
@@ -41,7 +46,7 @@ def teacher_identity_links(docs: DataFrame) -> DataFrame:
     teacher ids or equal full names (trimmed, case-folded)."""
     roster = C.teacher_roster(docs)
     node = F.struct("school_number", "year", "roster_semester", "roster_pos")
-    first, last = F.lower(_trimmed("first_name")), F.lower(_trimmed("last_name"))
+    first, last = _folded("first_name"), _folded("last_name")
     by_id = F.when(F.col("teacher_id").isNotNull(), F.to_json(
         F.struct("school_number", F.lit("id").alias("kind"), "teacher_id")))
     by_name = F.when((first != "") & (last != ""), F.to_json(

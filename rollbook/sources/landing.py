@@ -28,6 +28,10 @@ PARSE_SCHEMA = T.StructType([T.StructField("document", DOCUMENT),
                              T.StructField("end", T.IntegerType()),
                              T.StructField(_CORRUPT, T.StringType())])
 
+#: The same text as the only element of an array: refuses text that closes the object
+#: early and goes on with fields of its own.
+_ALONE = T.ArrayType(T.StructType([T.StructField("FileVersion", T.StringType())]))
+
 #: Why a delivery cannot be used, in the order the checks apply.
 REASONS = ["bad_name", "empty", "malformed", "missing_array"]
 
@@ -47,6 +51,7 @@ def classify(deliveries: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end":1}'))
     parsed = F.from_json(wrapped, PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                                  "columnNameOfCorruptRecord": _CORRUPT})
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ALONE, {"allowSingleQuotes": "false"})) == 1
     tagged = (deliveries
               .withColumn("file_name", rules.file_name("path"))
               .withColumn("_parsed", parsed)
@@ -58,7 +63,7 @@ def classify(deliveries: DataFrame) -> DataFrame:
     reason = (F.when(~rules.semester_file_matched("file_name"), F.lit("bad_name"))
               .when(text.rlike(r"^\s*$"), F.lit("empty"))
               .when(F.col("_doc").isNull() | F.col("_parsed")[_CORRUPT].isNotNull()
-                    | F.col("_parsed.end").isNull(),
+                    | F.col("_parsed.end").isNull() | ~F.coalesce(alone, F.lit(False)),
                     F.lit("malformed"))
               .when(missing, F.lit("missing_array")))
     good = reason.isNull()

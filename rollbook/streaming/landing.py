@@ -35,6 +35,9 @@ KEY = ["school_number", "year", "semester"]
 #: A delivery is late when it lands more than this after the file changed.
 LATE_AFTER_MICROS = 2 * 24 * 3600 * 1_000_000
 
+#: How long after their event time deliveries are expected to be read.
+ARRIVE_WITHIN = "60 days"
+
 #: New files of the landing table that one micro-batch may take.
 FILES_PER_BATCH = 1000
 
@@ -153,7 +156,9 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
     """Deliveries, bytes and late deliveries per school and landing day.
 
     Each micro-batch logs its partial counts; the table is their sum, so a
-    delivery that lands after its day was first reported is still counted.
+    delivery that lands after its day was first reported is still counted. The
+    watermark states how late deliveries are read at most; none is dropped for it,
+    since the counts are kept in the log and not in the stream's own state.
     """
     counts_log = os.path.join(state, "arrival_counts")
     seen_log = os.path.join(state, "deliveries")
@@ -172,7 +177,7 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
         tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()
 
-    run_batches(landing_stream(spark, root), handle, os.path.join(state, "_checkpoint"))
+    run_batches(landing_stream(spark, root).withWatermark("landed_at", ARRIVE_WITHIN), handle, os.path.join(state, "_checkpoint"))
     return (tables.read_log(spark, counts_log)
             .groupBy("school_number", "day")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ("files", "bytes", "late")]))

@@ -35,6 +35,9 @@ def deliveries(spark):
         delivery(7, "school_number=8/TTD_2026_S2.tfx", json.dumps({k: v for k, v in GOOD.items() if k != "Students"})),
         delivery(8, "school_number=8/ttd_2026_s1.tfx", json.dumps(GOOD)),
         delivery(9, "school_number=8/TTD_2026_S1.tfx", "[" + json.dumps(GOOD) + "]"),
+        delivery(10, "school_number=8/TTD_2026_S1.tfx", json.dumps(GOOD) + ',"x":1'),
+        delivery(11, "school_number=8/TTD_2026_S1.tfx", json.dumps(GOOD) + ',"end":1} junk'),
+        delivery(12, "school_number=8/TTD_2026_S1.tfx", json.dumps(GOOD) + "," + json.dumps(GOOD)),
     ]
     return spark.createDataFrame(rows, "landing_id long, path string, body string, "
                                        "file_modified timestamp, landed_at timestamp, size_bytes long")
@@ -44,7 +47,8 @@ def test_reasons(spark):
     classified = landing.classify(landing.distinct_deliveries(deliveries(spark)))
     got = {r.landing_id: r.reason for r in classified.collect()}
     assert got == {1: None, 2: None, 3: "bad_name", 4: "empty", 5: "malformed",
-                   6: "missing_array", 7: "missing_array", 8: "bad_name", 9: "malformed"}
+                   6: "missing_array", 7: "missing_array", 8: "bad_name", 9: "malformed",
+                   10: "malformed", 11: "malformed", 12: "malformed"}
     ids = classified.where("landing_id = 1").select(F.col("Teachers")[0]["TeacherID"]).first()[0]
     assert ids == "3000"
 
@@ -67,7 +71,7 @@ def test_ingest_restart_keeps_deliveries_once(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     q = spark.read.parquet(os.path.join(state, "quarantine")).groupBy("reason").count()
     assert {r.reason: r["count"] for r in q.collect()} == {"bad_name": 2, "empty": 1,
-                                                           "malformed": 2, "missing_array": 2}
+                                                           "malformed": 5, "missing_array": 2}
 
 
 def test_arrivals_match_brute_force(spark):
