@@ -29,6 +29,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``table`` has a column of that name.
+
+    Operators that add a column use it, so a table keeps its own columns."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.common import let, stored, words
 
 SKETCH = 16
+LEAST_WORDS = 8         # words an item needs for a document to be dropped for it
 
 
 def shingles(text: Column, size: int = 5) -> Column:
@@ -94,8 +95,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
-                 text: str = "text", **options) -> DataFrame:
-    """The documents, all columns as they are, that hold no benchmark item."""
-    leaking = stored(find_leaks(docs, items, id_column, text, **options)
+                 text: str = "text", item_text: str = "text", least_words: int = LEAST_WORDS,
+                 **options) -> DataFrame:
+    """The documents, all columns as they are, that hold no benchmark item.
+
+    Items of fewer than ``least_words`` words are ordinary phrases that clean documents
+    hold too; ``find_leaks`` reports them, but no document is dropped for them.
+    """
+    telling = items.where(F.size(words(F.col(item_text))) >= least_words)
+    leaking = stored(find_leaks(docs, telling, id_column, text, item_text=item_text, **options)
                      .select(id_column).distinct(), "leak-documents")
     return docs.join(leaking, id_column, "left_anti")

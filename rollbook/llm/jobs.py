@@ -86,11 +86,11 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents in 40 shards of near-equal bytes, with their slot in the shard."""
-    packed = sharding.with_shards(read(spark, root, "documents"), 40)
+    packed = sharding.with_shards(read(spark, root, "documents").select("doc_id", "text"), 40)
     rows = packed.select(
         "doc_id", sharding.document_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "unit", "unit_start")
+        F.lit("bytes").alias("law"), "shard", "__unit", "__unit_start")
     return sharding.with_slots(rows).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
@@ -110,13 +110,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Likely secrets in documents, after the forest has dropped false positives.
-    It learns from the findings whose format leaves no doubt and judges the others."""
+    It learns from four fifths of the documents, from findings whose format leaves no
+    doubt, and judges all findings."""
     docs = read(spark, root, "documents")
     findings = stored(secrets.find_candidates(docs, secrets.dictionary(docs)), "secret-candidates")
-    labelled = findings.withColumn("label", secrets.label_by_format())
-    scored = secrets.score_findings(labelled, labelled).withColumn(
-        "score", F.coalesce(F.col("label").cast("double"), "score"))
-    return scored.where("score >= 0.5").select(
+    labelled = findings.where(~held_out(F.col("doc_id"))).withColumn("label", secrets.label_by_format())
+    return secrets.score_findings(findings, labelled).where("score >= 0.5").select(
         "doc_id", "start", F.length("finding").alias("length"), "score")
 
 

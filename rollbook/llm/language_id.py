@@ -14,9 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.common import free_name
+
 DIMENSIONS = 512
 SLOTS = 4096            # letter vectors; slot 0 is a word boundary
 BLOCK = 1 << 20         # characters handled at once
@@ -90,9 +92,8 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> dic
     return {code: v / np.linalg.norm(v) for code, v in profiles.items() if v.any()}
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray],
-                     text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the cosine, from 0 to 1) to every row.
+def nearest_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
+    """A struct (lang_pred, score) of a text: its language and the cosine, from 0 to 1.
 
     A null text, a text without letters, and every text while no profile is
     known get ``und`` and score 0. Equal cosines take the first language by name.
@@ -113,5 +114,13 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray],
             found.append((codes[best], float(np.clip(cosines[best], 0.0, 1.0))))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    named = docs.drop("lang_pred", "score").withColumn("__nearest", nearest(F.col(text)))
-    return named.select("*", "__nearest.lang_pred", "__nearest.score").drop("__nearest")
+    return nearest(text)
+
+
+def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray],
+                     text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (see ``nearest_language``) to every row. If the
+    table has columns of these names, it keeps them and the new ones get an underscore."""
+    found = F.col("__nearest")
+    return docs.withColumn("__nearest", nearest_language(F.col(text), profiles)).select(
+        *docs.columns, *[found[c].alias(free_name(docs, c)) for c in ("lang_pred", "score")])

@@ -34,7 +34,7 @@ FINDING = "doc_id long, start long, finding string, before string, " + ", ".join
     f"{f} double" for f in FEATURES)
 DICTIONARY = 2000       # most frequent short words taken as the dictionary
 LABELLED = 20_000       # labelled findings the forest is trained on
-CONTEXT = 24            # characters before a finding that are searched for its name
+CONTEXT = 3             # words before a finding that are searched for its name
 
 
 def dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY) -> list[str]:
@@ -46,13 +46,17 @@ def dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY) -> l
 
 
 def describe(value: str, before: str, known: re.Pattern) -> tuple[float, ...]:
-    """The features of one finding, in the order of ``FEATURES``."""
+    """The features of one finding, in the order of ``FEATURES``. An address with a
+    password is judged by the password, which its place names and sets apart."""
+    login = LOGIN.match(value)
+    if login:
+        value = value.partition("://")[2].rpartition("@")[0].partition(":")[2] or value
     kinds = [0 if c.isdigit() else 1 if c.isupper() else 2 if c.isalpha() else 3 for c in value]
     n = len(value)
     covered = sum(len(m) for m in known.findall(value.lower())) if known.pattern else 0
     return (float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(0) / n,
             kinds.count(1) / n, covered / n, float(sum(value.count(c) for c in "/.:@")),
-            float(bool(NEIGHBOURS.search(before))), float(before[-1:] in {'"', "'", "="}))
+            float(bool(login or NEIGHBOURS.search(before))), float(bool(login) or before[-1:] in {'"', "'", "="}))
 
 
 def assigned_values(text: str) -> Iterator[tuple[int, int]]:
@@ -74,6 +78,14 @@ def assigned_values(text: str) -> Iterator[tuple[int, int]]:
                 yield start, end
 
 
+def words_before(text: str, since: int, at: int) -> str:
+    """The last ``CONTEXT`` words before a finding, whole and with their spaces, but not
+    those before ``since``, where the finding before it ends."""
+    between = text[since:at]
+    rest = between.rstrip().rsplit(None, CONTEXT)
+    return between[len(rest[0]) if len(rest) > CONTEXT else 0:].lstrip()
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate in order; of overlapping ones the first,
     and of those with one start the longest."""
@@ -100,8 +112,9 @@ def find_candidates(docs: DataFrame, known_words: list[str], id_column: str = "d
         for batch in batches:
             rows = []
             for doc_id, body in zip(batch["id"], batch["text"]):
+                last = 0
                 for at, end in candidates(body or ""):
-                    value, before = body[at:end], body[max(0, at - CONTEXT):at]
+                    value, before, last = body[at:end], words_before(body, last, at), end
                     rows.append((doc_id, at, value, before, *describe(value, before, known)))
             yield pd.DataFrame(rows, columns=columns)
 

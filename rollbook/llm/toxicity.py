@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.common import free_name
+
 # What a character may stand for.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -33,12 +35,13 @@ BOUND = 0.5             # least proven share of toxic documents among a word's d
 CONFIDENCE = 3.0        # standard deviations of that proof
 
 MARKS = re.escape("".join(DISGUISES))
-SPACED = re.compile(rf"(?<!\S)(?=(?:[{MARKS}][ ._*-])*[^\W\d_])(?:[^\W\d_]|[{MARKS}])"
-                    rf"(?:[ ._*-](?:[^\W\d_]|[{MARKS}])){{2,}}(?!\w)")
+# All three read a text once: runs are matched whole, and only from where they start.
+SPACED = re.compile(rf"(?<!\S)(?:[^\W\d_]|[{MARKS}])(?![^\W_])"
+                    rf"(?:[ ._*-](?:[^\W\d_]|[{MARKS}])(?![^\W_])){{2,}}+")
 MIXED = re.compile(rf"(?<![\w{MARKS}])(?=[{MARKS}]*[^\W\d_])[^\W_{MARKS}]*+[{MARKS}]++"
                    rf"(?:[^\W\d_]++[{MARKS}]*+)*+(?!\w)")
 ENDED = re.compile(rf"([^\W\d_]+)[{MARKS}]+")
-STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+STRETCHED = re.compile(r"(?<![^\W\d_])(?=[^\W\d_]*?([^\W\d_])\1\1)[^\W\d_]++")
 # What a text must hold for the slower patterns to match at all.
 DISGUISED = [(SPACED, SPACED), (re.compile(rf"[{MARKS}][^\W\d_]|[^\W\d_][{MARKS}]"), MIXED),
              (re.compile(r"([^\W\d_])\1\1"), STRETCHED)]
@@ -105,10 +108,11 @@ def lattice(stretch: str) -> list[list[tuple[str, float]]]:
 def restore(stretch: str, model: np.ndarray) -> str:
     """The most probable spelling of a disguised stretch."""
     classes = _classes()
-    paths = {(0, 0): (0.0, "")}
+    # A path is its score and a chain of what was chosen, the last choice first.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for options in [*lattice(stretch), [(" ", 0.0)]]:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, spelled) in paths.items():
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, chosen) in paths.items():
             for meant, cost in options:
                 x, y, s = a, b, score - cost
                 for c in meant:
@@ -116,9 +120,13 @@ def restore(stretch: str, model: np.ndarray) -> str:
                     s += float(model[x, y, k])
                     x, y = y, k
                 if (x, y) not in after or s > after[x, y][0]:
-                    after[x, y] = (s, spelled + meant)
+                    after[x, y] = (s, (meant, chosen))
         paths = after
-    return max(paths.values())[1].strip()
+    spelled, chosen = [], max(paths.values(), key=lambda path: path[0])[1]
+    while chosen:
+        meant, chosen = chosen
+        spelled.append(meant)
+    return "".join(reversed(spelled)).strip()
 
 
 class Restorer:
@@ -126,6 +134,8 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         def spelled(stretch: str) -> str:
+            if not LETTERS.search(stretch):
+                return stretch
             # Of a word with digits or signs after it (idiot1) the word itself counts too.
             plain = ENDED.fullmatch(stretch)
             return restore(stretch, model) + (f" {plain[1]}" if plain else "")
@@ -196,7 +206,8 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, telling: dict[str, float]
     """Add ``score``: the chance that at least one telling word is meant as such.
 
     Null, empty and unsuspicious texts get the share of toxic documents seen in
-    training, below 0.5. Whole texts are read.
+    training, below 0.5. Whole texts are read; repeated rows are scored one by one. A
+    table with a column ``score`` keeps it, and the new one gets an underscore.
     """
     def toxic_share(word: str) -> float:
         return max(telling.get(s, 0.0) for s in signs(word))
@@ -212,4 +223,4 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, telling: dict[str, float]
             found.append(max(prior, 1 - clean))
         return pd.Series(found, dtype="float64")
 
-    return docs.withColumn("score", score(F.col(text)))
+    return docs.withColumn(free_name(docs, "score"), score(F.col(text)))

@@ -1,8 +1,9 @@
 """WARC archives without repeated payloads.
 
-Only headers are shuffled: the payload digests decide which page keeps its
+Payload digests are compared without the payloads: they decide which page keeps its
 payload as a ``response`` record; the other pages with the same payload become
-``revisit`` records that refer to it. Every record gets fresh headers. Archives
+``revisit`` records that refer to it. Only page ids then meet the pages themselves,
+so a payload that most pages share is no hot key. Every record gets fresh headers. Archives
 are written and read by Spark's text source with the blank line that ends a WARC
 record as line separator, so they can lie in any store and failed tasks are
 simply repeated.
@@ -32,21 +33,23 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Add ``digest`` and ``refers_to`` to (page_id, url, html).
+    """(page_id, url, html) with ``digest`` and ``refers_to``. Other columns have no
+    place in an archive and are left out.
 
     Of pages with equal payloads of at least ``min_bytes`` the one with the
     largest id is the original (``refers_to`` null); the others refer to it. A
-    null html is an empty payload.
+    null html is an empty payload. Repeated rows are repeated records.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digests = pages.select("page_id", payload_digest(payload).alias("digest"),
                            F.octet_length(payload).alias("size"))
     originals = stored(digests.where(F.col("size") >= min_bytes).groupBy("digest")
-                       .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
+                       .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                        .where("n > 1").drop("n"), "warc-originals")
-    marked = pages.withColumn("digest", payload_digest(payload)).join(originals, "digest", "left")
-    return marked.withColumn("refers_to", F.when(F.col("original") != F.col("page_id"),
-                                                 F.col("original"))).drop("original")
+    revisits = stored(digests.join(originals, "digest").where("page_id != refers_to")
+                      .select("page_id", "digest", "refers_to").distinct(), "warc-revisits")
+    return pages.withColumn("digest", payload_digest(payload)).join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(resolved: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z") -> None:

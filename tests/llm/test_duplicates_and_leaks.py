@@ -120,3 +120,14 @@ def test_leaks_match_brute_force(spark):
     assert {(r.doc_id, r.item_id): round(r.containment, 9) for r in got.collect()} == want
     empty = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_leaking(spark.createDataFrame(docs, SCHEMA), empty).count() == len(docs)
+
+
+def test_ordinary_phrases_drop_no_documents(spark):
+    # A made-up benchmark with one real question and two phrases.
+    question = "which of the two trains arrives first if both leave at noon"
+    items = spark.createDataFrame([(1, "the"), (2, "of the two"), (3, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "the cat", "a"), (2, f"so: {question} ?", "b"), (3, "one of the two", "c")], SCHEMA)
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {
+        (1, 1), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2)}
+    assert sorted(r.doc_id for r in decontamination.drop_leaking(docs, items).collect()) == [1, 3]
+    assert decontamination.drop_leaking(docs, items, least_words=1).count() == 0

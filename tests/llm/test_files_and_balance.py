@@ -39,6 +39,17 @@ def test_archives_round_trip(spark):
     assert small.count() == 0
 
 
+def test_archives_of_repeated_rows_and_none(spark):
+    rows = [(1, "u", "same", "x"), (1, "u", "same", "x"), (2, "v", "same", "y"), (2, "v", "other", "y")]
+    df = spark.createDataFrame(rows, PAGES + ", original string")
+    path = tempfile.mkdtemp()
+    warc.write_archives(warc.resolve_revisits(df), path + "/some")
+    got = sorted((r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, path + "/some").collect())
+    assert got == [(1, "revisit", 2), (1, "revisit", 2), (2, "response", None), (2, "response", None)]
+    warc.write_archives(warc.resolve_revisits(df.limit(0)), path + "/none")
+    assert warc.read_archives(spark, path + "/none").count() == 0
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
@@ -113,6 +124,7 @@ def test_shards_are_balanced(spark):
     got = sharding.with_slots(sharding.with_shards(docs, 8)).collect()
     assert sorted(r.doc_id for r in got) == [r[0] for r in rows]
     size, slots, groups = Counter(), defaultdict(list), defaultdict(set)
+    assert sorted((r.doc_id, r.unit) for r in got) == sorted((r[0], r[2]) for r in rows)
     for r in got:
         size[r.shard] += len(r.text or "") + 16
         slots[r.shard].append(r.slot)
@@ -122,3 +134,16 @@ def test_shards_are_balanced(spark):
     # Only the group that outweighs a shard is split.
     assert all(len(s) == 1 for t, s in groups.items() if t != "hot copy " * 20)
     assert sharding.with_shards(docs.limit(0), 8).count() == 0
+
+
+def test_groups_lighter_than_a_shard_stay_whole(spark):
+    # Made-up groups of equal texts that weigh a fifth to nine tenths of a shard.
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.randrange(1, 300)) for i in range(4000)]
+    rows += [(5000 + 1000 * n + i, f"group {n} " * 30) for n in range(4) for i in range(120 + 120 * n)]
+    size, groups = Counter(), defaultdict(set)
+    for r in sharding.with_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect():
+        size[r.shard] += len(r.text) + 16
+        groups[r.text].add(r.shard)
+    assert all(len(s) == 1 for s in groups.values())
+    assert max(size.values()) <= 1.06 * min(size.values())
