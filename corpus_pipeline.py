@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import decontamination, language_id, mixing, sharding, simhash
-from rollbook.llm.common import read, stored, word_count
+from rollbook.llm.common import free_name, read, stored, word_count
 from rollbook.llm.jobs import source_weights
 
 SHARDS = 40
@@ -25,8 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     profiles = language_id.fit_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict_language(docs, profiles)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    return docs.where(language_id.nearest_language(F.col("text"), profiles)["lang_pred"] != language_id.UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every document one of ``SHARDS`` shards of near-equal size."""
-    return sharding.with_shards(docs, SHARDS).select(*docs.columns, "shard")
+    """Give every document one of ``SHARDS`` shards of near-equal size, as ``shard``
+    (with an underscore if the table has a column of that name)."""
+    name = free_name(docs, "shard")
+    return sharding.with_shards(docs, SHARDS, into=name).select(*docs.columns, name)
 
 
 STAGES = [
