@@ -15,17 +15,29 @@ the edges are when it picks the next round's joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.session import stored
 
+PARTS = 64      # tasks over which the rows of one key are spread
+
+
+def with_smallest(rows: DataFrame, key: str, value: str, into: str) -> DataFrame:
+    """Add to every row the smallest ``value`` among the rows with its ``key``.
+
+    The rows of a key are dealt by value over up to ``PARTS`` tasks. Only the smallest
+    value of each part meets the others, so a key of any size fills no single task.
+    """
+    parted = rows.withColumn("__part", F.pmod(F.hash(value), F.lit(PARTS)))
+    smallest = (parted.groupBy(key, "__part").agg(F.min(value).alias(into))
+                .withColumn(into, F.min(into).over(Window.partitionBy(key))))
+    return parted.join(smallest, [key, "__part"]).drop("__part")
+
 
 def _move_to_smallest(neighbours: DataFrame) -> DataFrame:
     """Add to every (u, v) the smallest of u and all its neighbours, as m."""
-    smallest = (neighbours.groupBy("u").agg(F.min("v").alias("m"))
-                .select("u", F.least("u", "m").alias("m")))
-    return neighbours.join(smallest, "u")
+    return with_smallest(neighbours, "u", "v", "m").withColumn("m", F.least("u", "m"))
 
 
 def _settled(edges: DataFrame) -> bool:
@@ -60,9 +72,7 @@ def connected_components(memberships: DataFrame, node: str, key: str) -> DataFra
     not in the input and so not in the output. Returns (node, component).
     """
     members = stored(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct(), "components")
-    first = members.groupBy("k").agg(F.min("n").alias("b"))
-    stars = star_edges(members.join(first, "k")
-                       .select(F.col("n").alias("a"), "b").distinct())
+    stars = star_edges(with_smallest(members, "k", "n", "b").select(F.col("n").alias("a"), "b").distinct())
     return (members.select("n").distinct()
             .join(stars.select(F.col("a").alias("n"), "b"), "n", "left")
             .select(F.col("n").alias(node), F.coalesce("b", "n").alias("component")))

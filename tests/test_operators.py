@@ -3,7 +3,9 @@
 import itertools
 import random
 
-from rollbook.operators.components import connected_components
+from pyspark.sql import functions as F
+
+from rollbook.operators.components import PARTS, connected_components, with_smallest
 from rollbook.operators.matching import candidates_within
 
 
@@ -43,6 +45,24 @@ def test_components_match_union_find(spark):
     assert got == brute_components(edges)
 
 
+def test_a_key_held_by_most_rows_is_spread_over_tasks(spark):
+    rows = [("hot", f"n{i:04d}") for i in range(2000)] + [(f"k{i % 50}", f"m{i:04d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, n string")
+    found = with_smallest(df, "k", "n", "least")
+    smallest = {k: min(n for key, n in rows if key == k) for k, _ in rows}
+    assert sorted(map(tuple, found.collect())) == sorted((k, n, smallest[k]) for k, n in rows)
+    parts = df.where("k = 'hot'").groupBy(F.pmod(F.hash("n"), F.lit(PARTS))).count().collect()
+    assert max(r["count"] for r in parts) < 100
+
+
+def test_a_star_with_a_chain_of_stars_is_one_component(spark):
+    edges = [(f"a{i:03d}", "hub1") for i in range(300)] + [(f"b{i:03d}", "hub2") for i in range(300)]
+    edges += [("a299", "bridge"), ("b000", "bridge"), ("z1", "apart"), ("z2", "apart")]
+    df = spark.createDataFrame(edges, "node string, key string")
+    got = {r.node: r.component for r in connected_components(df, "node", "key").collect()}
+    assert got == brute_components(edges)
+
+
 def levenshtein(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
