@@ -29,6 +29,7 @@ from rollbook.plans import subjects as SB
 from rollbook.schemas import SY
 from rollbook.session import new_run_dir, stored
 from rollbook.sources import archive as A
+from rollbook.streaming import bursts as BU
 from rollbook.streaming import deadlines as DL
 from rollbook.streaming import landing as L
 
@@ -394,6 +395,11 @@ def teacher_identity_links(spark: SparkSession, root: str) -> DataFrame:
     return ID.teacher_identity_links(_docs(spark, root))
 
 
+def teachers_across_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Records at different schools that are likely one teacher, with a common person id."""
+    return ID.teachers_across_schools(_docs(spark, root))
+
+
 def lesson_code_repair(spark: SparkSession, root: str) -> DataFrame:
     return RP.lesson_code_repair(_docs(spark, root))
 
@@ -459,6 +465,11 @@ def missing_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
     return DL.missing_delivery_alerts(spark, root, new_run_dir(spark, "missing-deliveries"))
 
 
+def delivery_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing table; return each school's deliveries grouped by pauses."""
+    return BU.delivery_bursts(spark, root, new_run_dir(spark, "delivery-bursts"))
+
+
 def document_upsert(spark: SparkSession, root: str) -> DataFrame:
     return L.document_upsert(spark, root, new_run_dir(spark, "document-upsert"))
 

@@ -74,11 +74,11 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     query.awaitTermination()
 
 
-_DELIVERY_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()),
-                                 T.StructField("landed_at", T.TimestampType())])
+DELIVERIES = T.StructType([T.StructField("landing_id", T.LongType()),
+                           T.StructField("landed_at", T.TimestampType())])
 
 
-def _new_deliveries(spark: SparkSession, batch: DataFrame, log: str, batch_id: int) -> DataFrame:
+def new_deliveries(spark: SparkSession, batch: DataFrame, log: str, batch_id: int) -> DataFrame:
     """The batch's deliveries, once each, that no earlier batch has logged."""
     span = batch.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
     first, last = (F.lit(t) for t in span.first())
@@ -108,12 +108,12 @@ def ingest(spark: SparkSession, root: str, state: str) -> dict[str, str]:
     ``deliveries`` (ids seen), ``quarantine`` (rejected, with reason) and
     ``documents`` (good files, parsed, with school, year and semester)."""
     paths = {n: os.path.join(state, n) for n in ("deliveries", "quarantine", "documents")}
-    for name, schema in (("deliveries", _DELIVERY_SCHEMA), ("quarantine", _QUARANTINE_SCHEMA),
+    for name, schema in (("deliveries", DELIVERIES), ("quarantine", _QUARANTINE_SCHEMA),
                          ("documents", _document_schema())):
         tables.init_log(spark, paths[name], schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.classify(_new_deliveries(spark, batch, paths["deliveries"], batch_id))
+        fresh = landing.classify(new_deliveries(spark, batch, paths["deliveries"], batch_id))
         fresh = fresh.persist()
         tables.write_batch(landing.good_documents(fresh), paths["documents"], batch_id)
         tables.write_batch(landing.quarantine(fresh), paths["quarantine"], batch_id)
@@ -163,10 +163,10 @@ def landing_arrivals_by_day(spark: SparkSession, root: str, state: str) -> DataF
     counts_log = os.path.join(state, "arrival_counts")
     seen_log = os.path.join(state, "deliveries")
     tables.init_log(spark, counts_log, _ARRIVAL_SCHEMA)
-    tables.init_log(spark, seen_log, _DELIVERY_SCHEMA)
+    tables.init_log(spark, seen_log, DELIVERIES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_deliveries(spark, batch, seen_log, batch_id).persist()
+        fresh = new_deliveries(spark, batch, seen_log, batch_id).persist()
         late = F.unix_micros("landed_at") - F.unix_micros("file_modified") > LATE_AFTER_MICROS
         partial = (fresh.groupBy(rules.school_number_from_path("path").alias("school_number"),
                                  utc_date("landed_at").alias("day"))
@@ -221,13 +221,13 @@ def streaming_conflict_alerts(spark: SparkSession, root: str, state: str) -> Dat
     and the new versions; documents of earlier batches are never re-read.
     """
     paths = {n: os.path.join(state, n) for n in ("deliveries", "versions", "alerts", "touches")}
-    tables.init_log(spark, paths["deliveries"], _DELIVERY_SCHEMA)
+    tables.init_log(spark, paths["deliveries"], DELIVERIES)
     tables.init_log(spark, paths["versions"], _VERSION_SCHEMA)
     tables.init_log(spark, paths["alerts"], _ALERT_SCHEMA)
     tables.init_log(spark, paths["touches"], _TOUCH_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.classify(_new_deliveries(spark, batch, paths["deliveries"], batch_id))
+        fresh = landing.classify(new_deliveries(spark, batch, paths["deliveries"], batch_id))
         fresh = fresh.persist()
         candidates = landing.newest_per_semester(landing.good_documents(fresh))
         known = (tables.read_log(spark, paths["versions"], before=batch_id)
@@ -329,12 +329,12 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
         initial = _exports(_as_docs(spark.read.parquet(docs_table)))
         for name, df in initial.items():
             tables.write_batch(df, logs[name], -1)
-        tables.init_log(spark, seen_log, _DELIVERY_SCHEMA)
+        tables.init_log(spark, seen_log, DELIVERIES)
         tables.write_batch(spark.read.parquet(docs_table).select(*SY).distinct(),
                            touches_log, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.classify(_new_deliveries(spark, batch, seen_log, batch_id)).persist()
+        fresh = landing.classify(new_deliveries(spark, batch, seen_log, batch_id)).persist()
         good = landing.good_documents(fresh)
         merge_documents(spark, docs_table, landed_versions(good), exists=True)
         current = spark.read.parquet(docs_table)
