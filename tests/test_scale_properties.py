@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook import jobs
 from rollbook.plans import analytics as AN
+from rollbook.plans import checks as CK
 from rollbook.plans import classes as C
 from rollbook.plans import enrolments as E
 from tests import compare, golden
@@ -86,3 +87,39 @@ def test_no_python_udf_and_no_single_partition_window(spark):
         plan = text.getvalue()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
         assert "SinglePartition" not in plan
+
+
+def plan_of(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def test_quality_is_counted_without_moving_lessons(spark, golden_docs):
+    plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
+    assert "Exchange" not in plan_of(CK.document_quality_summary(plain))
+
+
+def test_enrolments_are_found_without_moving_lessons(spark, golden_docs):
+    plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
+    plan = plan_of(E.enrolment_export(plain))
+    assert "Exchange" not in plan and "Sort" not in plan and "Aggregate" not in plan
+
+
+def test_a_student_listed_twice_is_enrolled_once(spark):
+    # Made-up document: student S1 comes twice, with one lesson in common.
+    document = {
+        "Teachers": [{"TeacherID": "T1", "Code": "A"}, {"TeacherID": "T2", "Code": "B"}],
+        "ClassNames": [{"ClassNameID": "C1", "Code": "MAT", "BOSClassCode1": "1MAT10"},
+                       {"ClassNameID": "C2", "Code": "ART", "BOSClassCode1": "1MAT10"}],
+        "Timetable": [{"ClassNameID": "C1", "TeacherID": "T1"}, {"ClassNameID": "C2", "TeacherID": "T1"},
+                      {"ClassNameID": "C2", "TeacherID": "T2"}],
+        "Students": [{"Code": "S1", "StudentLessons": [{"ClassCode": "MAT"}, {"ClassCode": "MAT"}]},
+                     {"Code": "S1", "StudentLessons": [{"ClassCode": "ART"}, {"ClassCode": "MAT"}]},
+                     {"Code": "S1", "BOSCode": "R", "StudentLessons": [{"ClassCode": "MAT"}]}]}
+    docs = golden.documents(spark, [(1, 2025, 1, 1, document)])
+    found = sorted((r.bos_code or "", r.class_code, r.class_number, tuple(r.position))
+                   for r in E.numbered_enrolments(docs).collect())
+    assert found == [("", "ART", 2, (1, 0, 1)), ("", "ART", 2, (1, 0, 1)), ("", "MAT", 1, (0, 0, 0)),
+                     ("R", "MAT", 1, (2, 0, 0))]
