@@ -69,7 +69,9 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequen
     """Copy-on-write merge of ``updates`` into ``table``.
 
     Per key the first row by ``order`` wins among the current rows and the
-    updates. Only partitions that receive updates are rewritten.
+    updates. Only partitions that receive updates are rewritten. ``partition_by`` is
+    part of ``keys``: rows are dealt by it once, for choosing the winners and for the
+    write, so that each partition is one file and not one per key.
     """
     shared_root(spark)
     if exists:
@@ -79,7 +81,7 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequen
     else:
         combined = updates
     w = Window.partitionBy(*keys).orderBy(*order)
-    winners = (combined.withColumn("_rn", F.row_number().over(w))
+    winners = (combined.repartition(*partition_by).withColumn("_rn", F.row_number().over(w))
                .where(F.col("_rn") == 1).drop("_rn")
                .checkpoint(eager=True))
     (winners.write.mode("overwrite")

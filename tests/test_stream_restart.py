@@ -7,7 +7,10 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from rollbook.streaming import landing as L
+from rollbook.streaming import tables
 from tests import compare
 from tests.test_landing import GOOD, T0, delivery
 
@@ -88,3 +91,11 @@ def test_refresh_restart_gives_the_same_tables(spark):
                spark.read.parquet(os.path.join(state, "documents"))
                .where("school_number IN (7, 8)").collect()}
     assert origins == {(7, "landing", 3), (8, "landing", 2)}
+
+
+def test_merged_table_has_one_file_per_partition(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(400).selectExpr("cast(id % 4 as int) as school", "id as document", "id as version")
+    tables.merge_into(spark, table, rows.repartition(8), ["school", "document"], [F.desc("version")], ["school"], False)
+    assert spark.read.parquet(table).count() == 400
+    assert len(spark.read.parquet(table).inputFiles()) == 4
