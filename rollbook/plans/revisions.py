@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.plans import enrolments as E
-from rollbook.schemas import ARRAYS, DOC
+from rollbook.schemas import ARRAYS
 from rollbook.sources import archive
 
 KEY = ["school_number", "year", "semester"]
@@ -31,9 +31,8 @@ def content_fingerprint() -> F.Column:
 
 def fingerprints(archive_df: DataFrame) -> DataFrame:
     """Eligible uploads with the fingerprint of their content."""
-    uploads = archive.eligible_uploads(archive_df)
-    prints = archive_df.select("doc_id", content_fingerprint().alias("fingerprint"))
-    return uploads.join(prints, "doc_id")
+    return archive.upload_document_rows(archive_df).select(
+        *KEY, "doc_id", "uploaded_at", content_fingerprint().alias("fingerprint"))
 
 
 def versions(archive_df: DataFrame) -> DataFrame:
@@ -65,8 +64,7 @@ def duplicate_uploads(archive_df: DataFrame) -> DataFrame:
 
 
 def _upload_docs(archive_df: DataFrame) -> DataFrame:
-    keys = archive.eligible_uploads(archive_df).select(*DOC)
-    return archive.with_arrays(keys, archive_df)
+    return archive.upload_document_rows(archive_df).drop("uploaded_at")
 
 
 def revision_changes(archive_df: DataFrame) -> DataFrame:

@@ -264,9 +264,7 @@ def _version_order() -> list:
 
 def archive_versions(spark: SparkSession, root: str) -> DataFrame:
     """Current archive documents as versions of the document table."""
-    arc = archive.read_table(spark, root, "timetable_docs")
-    cur = archive.current_documents(arc).select(*KEY, "doc_id", "uploaded_at")
-    return archive.with_arrays(cur, arc).select(
+    return archive.current_document_rows(archive.read_table(spark, root, "timetable_docs")).select(
         *KEY, F.lit("archive").alias("origin"), F.col("doc_id").alias("source_id"),
         F.col("uploaded_at").alias("version_time"), *ARRAYS)
 

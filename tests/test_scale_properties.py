@@ -10,6 +10,7 @@ from rollbook.plans import analytics as AN
 from rollbook.plans import checks as CK
 from rollbook.plans import classes as C
 from rollbook.plans import enrolments as E
+from rollbook.sources import archive
 from tests import compare, golden
 
 
@@ -107,6 +108,20 @@ def test_enrolments_are_found_without_moving_lessons(spark, golden_docs):
     assert "Exchange" not in plan and "Sort" not in plan and "Aggregate" not in plan
 
 
+def test_documents_stay_where_they_are_read(spark):
+    source = archive.read_table(spark, compare.data_root("sf0.001"), "timetable_docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for an archive whose ids Spark takes for too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = plan_of(archive.current_document_rows(source))
+        uploads = plan_of(archive.upload_document_rows(source))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in current and "SortMergeJoin" not in current
+    assert "Exchange" not in uploads
+
+
 def test_a_student_listed_twice_is_enrolled_once(spark):
     # Made-up document: student S1 comes twice, with one lesson in common.
     document = {
