@@ -298,11 +298,16 @@ def _as_docs(versions: DataFrame) -> DataFrame:
     return versions.select(*KEY, F.col("source_id").alias("doc_id"), *ARRAYS)
 
 
-def _exports(docs: DataFrame) -> dict[str, DataFrame]:
-    enrol = E.enrolment_export(docs)
-    classes = C.class_export(docs, enrol)
-    return {"enrolments": enrol, "classes": classes,
-            "teachers": C.teacher_export(docs, classes)}
+def write_exports(docs: DataFrame, logs: dict[str, str], batch_id: int) -> None:
+    """Log the enrolment, class and teacher exports of ``docs`` as one batch. Each is
+    derived from the one before as written, so enrolments are found only once."""
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        tables.write_batch(rows, logs[name], batch_id)
+        return docs.sparkSession.read.schema(rows.schema).parquet(tables.batch_path(logs[name], batch_id))
+
+    enrolments = written("enrolments", E.enrolment_export(docs))
+    classes = written("classes", C.class_export(docs, enrolments))
+    written("teachers", C.teacher_export(docs, classes))
 
 
 def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
@@ -324,9 +329,7 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
         # First start: documents and exports from the archive. A restart finds
         # the state in place and only resumes the stream.
         merge_documents(spark, docs_table, archive_versions(spark, root), exists=False)
-        initial = _exports(_as_docs(spark.read.parquet(docs_table)))
-        for name, df in initial.items():
-            tables.write_batch(df, logs[name], -1)
+        write_exports(_as_docs(spark.read.parquet(docs_table)), logs, -1)
         tables.init_log(spark, seen_log, DELIVERIES)
         tables.write_batch(spark.read.parquet(docs_table).select(*SY).distinct(),
                            touches_log, -1)
@@ -340,9 +343,8 @@ def streaming_export_refresh(spark: SparkSession, root: str, state: str) -> Data
                .join(good.select(F.col("landing_id").alias("source_id")), "source_id",
                      "left_semi")
                .select(*SY).distinct())
-        affected = _as_docs(current.join(won, SY, "left_semi"))
-        for name, df in _exports(affected).items():
-            tables.write_batch(df, logs[name], batch_id)
+        # At most one small key per file of the batch, against whole documents.
+        write_exports(_as_docs(current.join(F.broadcast(won), SY, "left_semi")), logs, batch_id)
         tables.write_batch(won, touches_log, batch_id)
         tables.write_batch(fresh.select("landing_id", "landed_at"), seen_log, batch_id)
         fresh.unpersist()

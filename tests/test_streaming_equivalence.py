@@ -48,3 +48,21 @@ def test_refreshed_exports_equal_exports_of_winners(spark):
         got = refreshed[name].select(*df.columns)
         assert compare.normalise(compare.spark_rows(got)) == \
             compare.normalise(compare.spark_rows(df)), name
+
+
+def test_each_export_is_derived_from_the_one_written_before(spark, golden_docs, tmp_path, monkeypatch):
+    logs = {n: str(tmp_path / n) for n in ("enrolments", "classes", "teachers")}
+    read = {}
+    class_export, teacher_export = C.class_export, C.teacher_export
+    monkeypatch.setattr(C, "class_export", lambda docs, rows: read.update(classes=rows) or class_export(docs, rows))
+    monkeypatch.setattr(C, "teacher_export", lambda docs, rows: read.update(teachers=rows) or teacher_export(docs, rows))
+    L.write_exports(golden_docs, logs, 0)
+    for name, source in (("classes", "enrolments"), ("teachers", "classes")):
+        files = read[name].inputFiles()
+        assert files and all(f"/{source}/batch_id=0/" in f for f in files)
+    enrolments = E.enrolment_export(golden_docs)
+    classes = class_export(golden_docs, enrolments)
+    for name, rows in (("enrolments", enrolments), ("classes", classes),
+                       ("teachers", teacher_export(golden_docs, classes))):
+        found = spark.read.parquet(f"{logs[name]}/batch_id=0")
+        assert compare.normalise(compare.spark_rows(found)) == compare.normalise(compare.spark_rows(rows))
