@@ -112,19 +112,20 @@ def school_year_summary(docs: DataFrame, enrolments: DataFrame, classes: DataFra
 def student_stage_progression(enrolments: DataFrame, docs: DataFrame) -> DataFrame:
     """Stage 1 students of a subject in year Y who take its Stage 2 in Y+1 at
     the same school; only for schools with a document in Y+1."""
-    def takers(stage: int) -> DataFrame:
-        return (enrolments.where(F.col("stage") == stage)
-                .select("school_number", "year", "sace_code", "student_code").distinct())
-
-    stage1 = takers(1)
-    stage2 = takers(2).select("school_number", (F.col("year") - 1).alias("year"),
-                              "sace_code", "student_code", F.lit(1).alias("_next"))
+    key = ["school_number", "year", "sace_code", "student_code"]
+    second = F.col("stage") == 2
+    # Both stages meet under the year of Stage 1. Rows without a code are nobody's next year.
+    takers = (enrolments.where(F.col("stage").isin(1, 2))
+              .select("school_number", (F.col("year") - second.cast("int")).alias("year"), "sace_code",
+                      "student_code", (~second).alias("started"),
+                      (second & F.col("sace_code").isNotNull() & F.col("student_code").isNotNull()).alias("went_on"))
+              .groupBy(*key).agg(F.max("started").alias("started"), F.max("went_on").alias("went_on"))
+              .where("started"))
     next_year = docs.select("school_number", (F.col("year") - 1).alias("year")).distinct()
-    return (stage1.join(next_year, ["school_number", "year"], "left_semi")
-            .join(stage2, ["school_number", "year", "sace_code", "student_code"], "left")
+    return (takers.join(next_year, ["school_number", "year"], "left_semi")
             .groupBy("school_number", "year", "sace_code")
             .agg(F.count(F.lit(1)).alias("cohort"),
-                 F.count("_next").alias("continued")))
+                 F.count(F.when(F.col("went_on"), 1)).alias("continued")))
 
 
 def class_semester_continuity(docs: DataFrame) -> DataFrame:

@@ -122,6 +122,12 @@ def test_documents_stay_where_they_are_read(spark):
     assert "Exchange" not in uploads
 
 
+def test_both_stages_of_a_progression_come_from_one_pass(spark, golden_docs):
+    plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
+    found = AN.student_stage_progression(E.enrolment_export(plain), plain.select("school_number", "year"))
+    assert plan_of(found).count("Generate explode(pupils") == 1
+
+
 def test_a_student_listed_twice_is_enrolled_once(spark):
     # Made-up document: student S1 comes twice, with one lesson in common.
     document = {
