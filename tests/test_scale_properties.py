@@ -122,6 +122,20 @@ def test_documents_stay_where_they_are_read(spark):
     assert "Exchange" not in uploads
 
 
+def test_few_documents_are_decoded_at_once(spark):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(setting)
+    try:
+        found = []
+        for own in (4096, 16):
+            spark.conf.set(setting, own)
+            archive.read_table(spark, compare.data_root("sf0.001"), "timetable_docs")
+            found.append(int(spark.conf.get(setting)))
+    finally:
+        spark.conf.set(setting, before)
+    assert found == [archive.ROWS_AT_ONCE, 16]
+
+
 def test_both_stages_of_a_progression_come_from_one_pass(spark, golden_docs):
     plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
     found = AN.student_stage_progression(E.enrolment_export(plain), plain.select("school_number", "year"))
