@@ -97,7 +97,7 @@ def _numbered_uploads(archive_df: DataFrame) -> DataFrame:
     of the school semester's last upload."""
     order = Window.partitionBy(*KEY).orderBy(*_VERSION_ORDER)
     return archive.eligible_uploads(archive_df).select(
-        "doc_id", "uploaded_at", F.row_number().over(order).alias("version"),
+        *KEY, "doc_id", "uploaded_at", F.row_number().over(order).alias("version"),
         F.lead("uploaded_at").over(order).alias("replaced_at"),
         F.max("uploaded_at").over(Window.partitionBy(*KEY)).alias("last_upload_at"))
 
@@ -106,14 +106,25 @@ def _runs(held: DataFrame, uploads: DataFrame, what: list[str]) -> DataFrame:
     """One row per longest run of consecutive uploads that hold the same ``what``.
 
     The version numbers at which it occurs, less their rank, are equal within a run.
-    A window holds the uploads of one ``what`` of one school semester only.
+    Rows that repeat a version share its rank. The rows are shuffled once, with nothing
+    but their version number, to as many tasks as the session asks for; the uploads, some
+    fifty bytes for each document of some 50 KB, are sent to every task instead.
     """
-    rank = F.row_number().over(Window.partitionBy(*KEY, *what).orderBy("version"))
-    return (held.select(*KEY, "doc_id", *what).distinct().join(uploads, "doc_id")
+    rank = F.dense_rank().over(Window.partitionBy(*KEY, *what).orderBy("version"))
+    parts = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = (held.select(*KEY, "doc_id", *what)
+            .join(F.broadcast(uploads.select("doc_id", "version")), "doc_id").drop("doc_id")
+            .repartition(parts, *KEY, *what)
             .withColumn("run", F.col("version") - rank).groupBy(*KEY, *what, "run")
-            .agg(F.min(F.struct("version", "doc_id", "uploaded_at")).alias("first"),
-                 F.max(F.struct("version", "replaced_at", "last_upload_at")).alias("last"),
-                 F.count(F.lit(1)).alias("n_uploads")))
+            .agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))
+            .withColumn("n_uploads", (F.col("last_version") - F.col("first_version") + 1).cast("long")))
+    first = uploads.select(*KEY, F.col("version").alias("first_version"),
+                           F.struct("version", "doc_id", "uploaded_at").alias("first"))
+    last = uploads.select(*KEY, F.col("version").alias("last_version"),
+                          F.struct("version", "replaced_at", "last_upload_at").alias("last"))
+    return (runs.join(F.broadcast(first), [*KEY, "first_version"])
+            .join(F.broadcast(last), [*KEY, "last_version"])
+            .select(*KEY, *what, "first", "last", "n_uploads"))
 
 
 def enrolment_history(archive_df: DataFrame) -> DataFrame:
@@ -140,7 +151,7 @@ def peak_class_sizes(archive_df: DataFrame) -> DataFrame:
     sizes = (E.enrolment_rows(_upload_docs(archive_df))
              .select(*KEY, "doc_id", F.col("class_code").alias("school_class_code"), "student_code").distinct()
              .groupBy(*KEY, "doc_id", "school_class_code").agg(F.count(F.lit(1)).alias("n")))
-    uploads = _numbered_uploads(archive_df).join(current, "doc_id", "left")
+    uploads = _numbered_uploads(archive_df).drop(*KEY).join(current, "doc_id", "left")
     return (sizes.join(uploads, "doc_id").groupBy(*KEY, "school_class_code")
             .agg(F.max("n").alias("peak_students"),
                  F.max_by("uploaded_at", F.struct("n", -F.col("version"))).alias("peak_at"),

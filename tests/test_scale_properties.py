@@ -136,6 +136,11 @@ def test_few_documents_are_decoded_at_once(spark):
     assert found == [archive.ROWS_AT_ONCE, 16]
 
 
+def test_subject_runs_shuffle_students_once(spark):
+    plan = plan_of(jobs.subject_retention(spark, compare.data_root("sf0.001")))
+    assert sum("Exchange hashpartitioning" in line and "student_code" in line for line in plan.splitlines()) == 1
+
+
 def test_both_stages_of_a_progression_come_from_one_pass(spark, golden_docs):
     plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
     found = AN.student_stage_progression(E.enrolment_export(plain), plain.select("school_number", "year"))
