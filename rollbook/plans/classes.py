@@ -102,21 +102,34 @@ def first_per_teacher_class(docs: DataFrame) -> DataFrame:
 
 def semester_class_rows(docs: DataFrame, cohort: str = "ms",
                         roster: DataFrame | None = None) -> DataFrame:
-    """Per-semester class rows of one cohort before the cross-semester step.
+    """Per-semester class rows of one cohort before the cross-semester step, for one
+    document per school semester.
 
-    Inner joins give the same rows as the outer joins above once rows without
-    an accredited class are dropped, and let the optimizer prune them early.
+    These are the accredited rows of ``first_per_teacher_class``. The first row of a
+    (teacher id, class id) has the teacher's first roster row, the pair's first timetable
+    entry and the class's first element. The last two are found inside the document's own
+    row, so only the accredited classes leave the task that reads it.
     """
     roster = teacher_roster(docs) if roster is None else roster
-    tt = archive.flatten_timetable(docs).select(
-        *SY, "semester", F.col("pos").alias("timetable_pos"), "class_name_id",
-        "teacher_id")
-    pairs = (roster.join(tt, [*SY, "teacher_id"])
-             .join(_class_side(docs), [*SY, "semester", "class_name_id"]))
-    first = keep_first(pairs, [*SY, "semester", "teacher_id", "class_name_id"], CLASS_ORD)
-    accredited = first.where(F.col("bos_class_code").isNotNull()
-                             & F.col("subject_code").isNotNull()
-                             & rules.in_cohort("bos_class_code", cohort))
+    teachers = keep_first(roster.select(*SY, "teacher_id", "roster_semester", "roster_pos", "first_name", "last_name"),
+                          [*SY, "teacher_id"], ["roster_semester", "roster_pos"])
+    prepared = archive.computed_once(
+        docs.select(*SY, "semester", "ClassNames", "Timetable"),
+        F.transform("ClassNames", lambda c: c["ClassNameID"]).alias("class_ids"),
+        F.transform("Timetable", lambda t: F.struct(t["ClassNameID"], t["TeacherID"])).alias("pairs"))
+    first_entries = (F.array_position("pairs", F.col("pair")) == F.col("timetable_pos") + 1)
+    taught = (prepared.select("*", F.posexplode("pairs").alias("timetable_pos", "pair"))
+              .where(F.col("pair.TeacherID").isNotNull() & first_entries)
+              .withColumn("class_pos", (F.array_position("class_ids", F.col("pair.ClassNameID")) - 1).cast("int"))
+              .where("class_pos >= 0")
+              .select(*SY, "semester", "timetable_pos", "class_pos", F.col("pair.TeacherID").alias("teacher_id"),
+                      F.col("ClassNames")[F.col("class_pos")].alias("c"))
+              .select(*SY, "semester", "timetable_pos", "class_pos", "teacher_id",
+                      F.col("c.Code").alias("class_code"), F.col("c.BOSClassCode1").alias("bos_class_code"),
+                      F.col("c.SubjectCode").alias("subject_code")))
+    accredited = taught.where(F.col("bos_class_code").isNotNull()
+                              & F.col("subject_code").isNotNull()
+                              & rules.in_cohort("bos_class_code", cohort)).join(teachers, [*SY, "teacher_id"])
     stage = rules.stage_text("bos_class_code")
     subject = rules.sace_code("bos_class_code")
     credit = rules.credits("bos_class_code")

@@ -141,6 +141,24 @@ def test_subject_runs_shuffle_students_once(spark):
     assert sum("Exchange hashpartitioning" in line and "student_code" in line for line in plan.splitlines()) == 1
 
 
+def test_classes_meet_their_timetable_inside_the_document(spark):
+    # Made-up document: a class id and a teacher entry come twice, one class has no packed code.
+    document = {
+        "Teachers": [{"TeacherID": "T1", "FirstName": "Ann", "LastName": "Lee"},
+                     {"TeacherID": "T1", "FirstName": "Ann", "LastName": "Fox"}],
+        "ClassNames": [{"ClassNameID": "C0", "Code": "ART", "SubjectCode": "ART"},
+                       {"ClassNameID": "C1", "Code": "MATA", "SubjectCode": "MAT", "BOSClassCode1": "1MAT10"},
+                       {"ClassNameID": "C1", "Code": "MATB", "SubjectCode": "MAT", "BOSClassCode1": "1MAT20"}],
+        "Timetable": [{"ClassNameID": "C0", "TeacherID": "T1"}, {"ClassNameID": "C1", "TeacherID": "T9"},
+                      {"ClassNameID": "C1", "TeacherID": "T1"}, {"ClassNameID": "C1", "TeacherID": "T1"},
+                      {"ClassNameID": "C1"}, {"TeacherID": "T1"}],
+        "Students": []}
+    classes = C.semester_class_rows(golden.documents(spark, [(1, 2025, 1, 1, document)]))
+    assert [(r.school_class_code, r.credits, r.roster_pos, r.timetable_pos, r.class_pos)
+            for r in classes.collect()] == [("MATA", "10", 0, 2, 1)]
+    assert not any("Exchange" in line and "class_name_id" in line for line in plan_of(classes).splitlines())
+
+
 def test_both_stages_of_a_progression_come_from_one_pass(spark, golden_docs):
     plain = spark.createDataFrame(golden_docs.collect(), golden_docs.schema)
     found = AN.student_stage_progression(E.enrolment_export(plain), plain.select("school_number", "year"))
