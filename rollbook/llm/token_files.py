@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,21 @@ def _visible_bytes() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(0x100 + k) for k, b in enumerate(hidden)}
 
 
+class Words(dict):
+    """Ids of words that follow a single space, found when a word is first looked up.
+    White space at an end of a word means that the text may not be cut there."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
@@ -50,39 +66,40 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.visible = _visible_bytes()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known = Words(self._encode_piece)
         self.part = lru_cache(maxsize=CACHED // 10)(self._encode_part)
 
-    def _pieces(self, text: str) -> list[str]:
-        if any(t in text for t in self.added):
-            return [text]
-        if re.search(r"\s\s", text) or text[:1].isspace() or text[-1:].isspace():
-            return re.split(r"(?<=\S)(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
-
     def _encode_part(self, part: str) -> bytes:
         spelled = part.encode().decode("latin-1").translate(self.visible)
-        return np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
-
-    def _learn(self, new: set[str]) -> None:
-        whole = []
-        for piece in new:
-            parts = PARTS.findall(piece)
-            if sum(map(len, parts)) == len(piece) and not any(t in piece for t in self.added):
-                self.known[piece] = b"".join(map(self.part, parts))
-            else:
-                whole.append(piece)
-        for piece, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        parts = PARTS.findall(piece)
+        if len("".join(parts)) == len(piece):
+            return b"".join(map(self.part, parts))
+        return self._encode_whole(piece)
+
+    def _encode_text(self, text: str) -> bytes:
+        if any(t in text for t in self.added):
+            return self._encode_whole(text)
+        first, *words = text.split(" ")
+        if first and not (first[0].isspace() or first[-1].isspace()):
+            try:
+                return self._encode_piece(first) + b"".join(map(self.known.__getitem__, words))
+            except KeyError:
+                pass
+        first, *words = re.split(r"(?<=\S) (?=\S)", text)
+        last = [self._encode_piece(" " + words.pop())] if words else []
+        return b"".join([self._encode_piece(first), *map(self.known.__getitem__, words), *last])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED:
             self.known.clear()
-        pieces = [self._pieces(t) for t in texts]
-        self._learn(set().union(*pieces) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        return [self._encode_text(t) for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -74,6 +75,27 @@ def test_token_files_hold_the_tokenizers_ids(spark):
         "doc_id" in one._jdf.queryExecution().toString().split("PushedFilters")[1][:60]
 
 
+def test_known_words_are_only_looked_up():
+    from tokenizers import Tokenizer
+
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, chance = token_files.WordEncoder(tokenizer), random.Random(5)
+    # Made-up texts of random pieces, with white space of every kind between words.
+    pieces = ["a", "the", " ", " ", "  ", "\n", "\t", "\u3000", "don't", "\u00c9", "12", "%%%", ".", "<|endoftext|>"]
+    texts = ["".join(chance.choices(pieces, k=12)) for _ in range(2000)]
+    whole = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [w.ids for w in whole]
+
+    # Known words go straight into the result: no list or set of all words is made.
+    texts = [" ".join(chance.choices(["one", "two", "three"], k=500)) for _ in range(200)]
+    size = sum(map(len, encoder.encode(texts)))
+    tracemalloc.start()
+    encoder.encode(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * size
+
+
 def brute_targets(sizes, weights, share, most):
     """Share by weight again and again until no source is above its limit."""
     targets, left, free = {}, share * sum(sizes.values()), set(sizes)
